@@ -24,9 +24,9 @@ def _valid(col: str, kind: str) -> str:
 
 def _parsed(col: str, kind: str) -> str:
     if kind == "int":
-        return f"CAST(trim({missing(col)}) AS INTEGER)"
+        return f"TRY_CAST(trim({missing(col)}) AS INTEGER)"
     if kind == "decimal":
-        return f"CAST(trim({missing(col)}) AS DOUBLE)"
+        return f"TRY_CAST(trim({missing(col)}) AS DOUBLE)"
     return missing(col)
 
 
