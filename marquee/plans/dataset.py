@@ -10,7 +10,7 @@ from marquee import film
 from marquee.operators.cleaning import check_schema, complete_cases, distinct_rows, fill_defaults
 from marquee.operators.ordering import keyset_page as keyset_page_of
 from marquee.operators.ordering import slice_rows
-from marquee.operators.splits import key_bucket, train_test_split as split_of
+from marquee.operators.splits import train_test_split as split_of
 from marquee.session import job_dir
 from marquee.sources.store import materialize
 
@@ -192,5 +192,3 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 TEST_KEY_SQL = ("(CAST(concat('0x', substr(md5(concat('42:', nconst)), 1, 8)) AS BIGINT) % 4 = 0)")
 
 TRAIN_TEST_SPLIT_SQL = f"SELECT nconst, {TEST_KEY_SQL} AS is_test FROM ({COMPLETE_DATASET_ROWS_SQL})"
-
-__all__ = ["key_bucket"]
