@@ -23,10 +23,11 @@ from pyspark.sql import types as T
 _LOG_SCHEMA = T.StructType([
     T.StructField("commit", T.StringType()),
     T.StructField("mode", T.StringType()),
+    T.StructField("label", T.StringType()),
 ])
 
 
-def _commits(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+def _log(spark: SparkSession, path: str) -> list:
     try:
         log = (spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
                .json(f"{path}/log"))
@@ -35,17 +36,29 @@ def _commits(spark: SparkSession, path: str) -> list[tuple[str, str]]:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
         raise
-    return sorted((r["commit"], r["mode"]) for r in rows if r["commit"])
+    return sorted((r for r in rows if r["commit"]), key=lambda r: r["commit"])
+
+
+def _commits(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    return [(r["commit"], r["mode"]) for r in _log(spark, path)]
+
+
+def committed_labels(spark: SparkSession, path: str) -> set[str]:
+    """Labels of the table's commits, for writers that must not repeat a unit of work."""
+    return {r["label"] for r in _log(spark, path) if r["label"]}
+
 
+def write_table(df: DataFrame, path: str, mode: str = "replace", label: str | None = None) -> str:
+    """Write ``df`` as a new commit of the table at ``path``; returns the commit id.
 
-def write_table(df: DataFrame, path: str, mode: str = "replace") -> str:
-    """Write ``df`` as a new commit of the table at ``path``; returns the commit id."""
+    ``label`` names the unit of work the commit holds (see :func:`committed_labels`).
+    """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
     spark = df.sparkSession
     commit = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(f"{path}/data/{commit}")
-    (spark.createDataFrame([(commit, mode)], _LOG_SCHEMA).coalesce(1)
+    (spark.createDataFrame([(commit, mode, label)], _LOG_SCHEMA).coalesce(1)
      .write.mode("errorifexists").json(f"{path}/log/{commit}"))
     return commit
 
