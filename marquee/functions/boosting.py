@@ -45,51 +45,50 @@ class Tree:
             node[rows] = np.where(go_left, left[node[rows]], right[node[rows]])
 
 
-def _level_splits(x, order, g, node, n_nodes, reg_lambda):
+def _small_keys(keys: np.ndarray, top: int) -> np.ndarray:
+    """Keys in the narrowest unsigned type, so stable sorts run as radix sorts."""
+    return keys.astype(np.uint16 if top < 2 ** 16 else np.int64)
+
+
+def _level_splits(x, seq, g, nd, counts, reg_lambda):
     """Best split of every open node of one level: (gain, feature, threshold) arrays by node.
 
-    All nodes are scored together: for each feature, rows are taken in value
-    order, stably regrouped by node, and prefix sums give every candidate
-    split's left and right gradient sums.
+    ``seq`` holds, per feature column, the open rows grouped by node and in
+    value order within a node; ``nd`` is the node of each position (the same
+    in every column, since a node holds the same rows in every feature).
+    Prefix sums give every candidate split's left and right gradient sums.
     """
-    active = node >= 0
-    G = np.bincount(node[active], weights=g[active], minlength=n_nodes)
-    H = np.bincount(node[active], minlength=n_nodes).astype(float)
+    n_nodes = len(counts)
+    m, n_feat = seq.shape
+    G = np.bincount(nd, weights=g[seq[:, 0]], minlength=n_nodes)
+    H = counts.astype(float)
     parent = G * G / (H + reg_lambda)
     best_gain = np.zeros(n_nodes)
     best_feature = np.full(n_nodes, -1)
     best_threshold = np.zeros(n_nodes)
-    for f in range(x.shape[1]):
-        o = order[:, f]
-        o = o[node[o] >= 0]
-        seq = o[np.argsort(node[o], kind="stable")]
-        nd = node[seq]
-        v = x[seq, f]
-        cs = np.cumsum(g[seq])
-        start = np.searchsorted(nd, nd, side="left")
-        before = np.where(start > 0, cs[start - 1], 0.0)
-        gl = (cs - before)[:-1]
-        hl = (np.arange(len(seq)) - start + 1)[:-1].astype(float)
-        same = (nd[1:] == nd[:-1]) & (v[1:] > v[:-1])
-        if not same.any():
-            continue
-        k = nd[:-1]
-        gr, hr = G[k] - gl, H[k] - hl
-        gain = 0.5 * (gl * gl / (hl + reg_lambda) + gr * gr / (hr + reg_lambda) - parent[k])
-        gain = np.where(same, gain, -np.inf)
-        node_best = np.full(n_nodes, -np.inf)
-        np.maximum.at(node_best, k, gain)
-        better = node_best > best_gain
-        if not better.any():
-            continue
-        hit = np.nonzero(better[k] & (gain == node_best[k]))[0]
-        first = {}
-        for i in hit:
-            first.setdefault(int(k[i]), int(i))
-        for n_id, i in first.items():
-            best_gain[n_id] = node_best[n_id]
-            best_feature[n_id] = f
-            best_threshold[n_id] = (v[i] + v[i + 1]) / 2
+    if m < 2:
+        return best_gain, best_feature, best_threshold, G, H
+    v = x[seq, np.arange(n_feat)]
+    # Candidate splits: between neighbours of one node with different values.
+    r, c = np.nonzero((nd[1:] == nd[:-1])[:, None] & (v[1:] > v[:-1]))
+    if len(r) == 0:
+        return best_gain, best_feature, best_threshold, G, H
+    cs = np.cumsum(g[seq], axis=0)
+    k = nd[r]
+    starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
+    start = starts[k]
+    gl = cs[r, c] - np.where(start > 0, cs[np.maximum(start - 1, 0), c], 0.0)
+    hl = (r - start + 1).astype(float)
+    gr, hr = G[k] - gl, H[k] - hl
+    gain = 0.5 * (gl * gl / (hl + reg_lambda) + gr * gr / (hr + reg_lambda) - parent[k])
+    # Per node: the largest gain, then the lowest position, then the lower feature.
+    pick = np.lexsort((c, r, -gain, k))
+    first = pick[np.unique(k[pick], return_index=True)[1]]
+    first = first[gain[first] > 0]
+    nodes = k[first]
+    best_gain[nodes] = gain[first]
+    best_feature[nodes] = c[first]
+    best_threshold[nodes] = (v[r[first], c[first]] + v[r[first] + 1, c[first]]) / 2
     return best_gain, best_feature, best_threshold, G, H
 
 
@@ -98,51 +97,57 @@ def fit_boosted(x: np.ndarray, y: np.ndarray, eta: float, gamma: float, max_dept
     """Fit ``rounds`` trees; returns the starting prediction and the trees."""
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
-    base = float(y.mean()) if len(y) else 0.0
-    if eta == 0 or len(y) == 0:
+    n = len(y)
+    base = float(y.mean()) if n else 0.0
+    if eta == 0 or n == 0:
         return base, []
     order = np.argsort(x, axis=0, kind="stable")
-    pred = np.full(len(y), base)
+    pred = np.full(n, base)
     trees = []
     for _ in range(rounds):
         g = pred - y
         tree = Tree()
         tree.add(0.0)
-        # node: index of the open node of the current level each row is in, -1 once in a leaf.
-        node = np.zeros(len(y), dtype=np.int64)
+        seq = order
+        nd = np.zeros(n, dtype=np.int64)
+        counts = np.array([n])
         level_ids = [0]
         for depth in range(max_depth + 1):
             n_nodes = len(level_ids)
             if depth < max_depth:
-                gain, feat, thr, G, H = _level_splits(x, order, g, node, n_nodes, reg_lambda)
+                gain, feat, thr, G, H = _level_splits(x, seq, g, nd, counts, reg_lambda)
             else:
-                active = node >= 0
-                G = np.bincount(node[active], weights=g[active], minlength=n_nodes)
-                H = np.bincount(node[active], minlength=n_nodes).astype(float)
+                G = np.bincount(nd, weights=g[seq[:, 0]], minlength=n_nodes)
+                H = counts.astype(float)
                 gain, feat, thr = np.zeros(n_nodes), np.full(n_nodes, -1), np.zeros(n_nodes)
             split = (feat >= 0) & (gain > gamma)
+            child = np.full((n_nodes, 2), -1)
             next_ids = []
-            child_of = np.full((n_nodes, 2), -1)
-            for j, tree_id in enumerate(level_ids):
-                if split[j]:
-                    tree.feature[tree_id], tree.threshold[tree_id] = int(feat[j]), float(thr[j])
-                    tree.left[tree_id], tree.right[tree_id] = tree.add(0.0), tree.add(0.0)
-                    child_of[j] = (len(next_ids), len(next_ids) + 1)
-                    next_ids += [tree.left[tree_id], tree.right[tree_id]]
-                else:
-                    tree.value[tree_id] = float(-G[j] / (H[j] + reg_lambda) * eta)
-            active = node >= 0
-            new_node = np.full(len(y), -1, dtype=np.int64)
-            rows = np.nonzero(active)[0]
-            j = node[rows]
-            splitting = split[j]
-            rows, j = rows[splitting], j[splitting]
-            go_left = x[rows, feat[j]] < thr[j]
-            new_node[rows] = np.where(go_left, child_of[j, 0], child_of[j, 1])
-            node = new_node
-            level_ids = next_ids
-            if not level_ids:
+            for j in np.nonzero(split)[0]:
+                tree_id = level_ids[j]
+                tree.feature[tree_id], tree.threshold[tree_id] = int(feat[j]), float(thr[j])
+                tree.left[tree_id], tree.right[tree_id] = tree.add(0.0), tree.add(0.0)
+                child[j] = (len(next_ids), len(next_ids) + 1)
+                next_ids += [tree.left[tree_id], tree.right[tree_id]]
+            leaves = np.nonzero(~split)[0]
+            for j in leaves:
+                tree.value[level_ids[j]] = float(-G[j] / (H[j] + reg_lambda) * eta)
+            if not next_ids:
                 break
+            # Each open row's child in the next level, or the end marker once in a leaf.
+            rows = seq[:, 0]
+            j = nd
+            go_left = x[rows, np.maximum(feat[j], 0)] < thr[j]
+            row_child = np.where(split[j], np.where(go_left, child[j, 0], child[j, 1]), len(next_ids))
+            new_node = np.empty(n, dtype=np.int64)
+            new_node[rows] = row_child
+            keys = _small_keys(new_node[seq], len(next_ids) + 1)
+            perm = np.argsort(keys, axis=0, kind="stable")
+            m_next = int((row_child < len(next_ids)).sum())
+            seq = np.take_along_axis(seq, perm[:m_next], axis=0)
+            nd = new_node[seq[:, 0]]
+            counts = np.bincount(nd, minlength=len(next_ids))
+            level_ids = next_ids
         trees.append(tree)
         pred = pred + tree.predict(x)
     return base, trees

@@ -3,7 +3,7 @@
 Positions are computed without funnelling rows through one task: the frame
 is range-partitioned and sorted, materialized once in the checkpoint folder,
 and each row's position is its partition's offset (a running sum over the
-per-partition counts, one small row per partition) plus its index inside the
+per-partition counts, one number per partition) plus its index inside the
 partition.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import bounded_broadcast, reliable_checkpoint
+from marquee.session import reliable_checkpoint
 
 OrderSpec = Sequence[Column | str]
 
@@ -25,19 +25,20 @@ def _cols(order_by: OrderSpec) -> list[Column]:
 
 def global_row_number(df: DataFrame, order_by: OrderSpec, name: str = "position") -> DataFrame:
     """Add a 1-based position in the total order ``order_by`` (which must break all ties)."""
-    spark = df.sparkSession
     sorted_df = (df.orderBy(*_cols(order_by))
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_mid", F.monotonically_increasing_id()))
     sorted_df = reliable_checkpoint(sorted_df)
-    parts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    # One row per partition of the sorted frame: the bound is the partition count.
-    offsets = bounded_broadcast(offsets, sorted_df.rdd.getNumPartitions(), 32)
-    out = (sorted_df.join(offsets, "_pid")
-           .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1))
-           .drop("_pid", "_mid", "_first", "_offset"))
+    # One small row per partition: its row count and first id.
+    parts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
+    n_parts = sorted_df.rdd.getNumPartitions()
+    counts = [0] * n_parts
+    firsts = [0] * n_parts
+    for row in parts:
+        counts[row["_pid"]], firsts[row["_pid"]] = row["n"], row["first"]
+    offsets = [sum(counts[:i]) - firsts[i] for i in range(n_parts)]
+    shift = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.col("_pid") + 1)
+    out = sorted_df.withColumn(name, shift + F.col("_mid") + 1).drop("_pid", "_mid")
     return out.select(name, *[c for c in out.columns if c != name])
 
 

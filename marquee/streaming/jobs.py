@@ -70,14 +70,21 @@ def first_copies(stream: DataFrame, keys: Sequence[str] = ("key", "value", "time
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     names = [f.name for f in fields]
 
+    order_cols = list(order)
+
     def keep_first(_key, batches, state):
         if state.exists:
-            for _ in batches:
-                pass
             return
-        frame = pd.concat(list(batches), ignore_index=True)
+        best = None
+        for frame in batches:
+            if len(frame) > 1:
+                frame = frame.sort_values(order_cols, kind="stable").head(1)
+            if best is None or tuple(frame[order_cols].iloc[0]) < tuple(best[order_cols].iloc[0]):
+                best = frame
+        if best is None:
+            return
         state.update((True,))
-        yield frame.sort_values(list(order), kind="stable").head(1)[names]
+        yield best[names]
 
     return stream.groupBy(*keys).applyInPandasWithState(
         keep_first, out_schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
