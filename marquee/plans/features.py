@@ -46,7 +46,7 @@ TITLE_GENRE_PAIRS_SQL = with_typed("SELECT tconst, genre FROM genre_pairs")
 
 def titled_credits(dumps: FilmDumps) -> DataFrame:
     """Distinct credits whose title has a typed row, with the title's attributes."""
-    return dumps.distinct_credits.join(title_attributes(dumps.titles), "tconst", "inner")
+    return dumps.credit_facts.join(title_attributes(dumps.titles), "tconst", "inner")
 
 
 def _titled() -> Column:
@@ -109,14 +109,14 @@ def person_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_vote_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person, unweighted mean votes and rating over credits on rated titles."""
     dumps = FilmDumps(spark, data_dir)
-    facts = dumps.distinct_credits.join(dumps.ratings.select("tconst", "averageRating", "numVotes"), "tconst")
+    facts = dumps.credit_facts.join(dumps.ratings.select("tconst", "averageRating", "numVotes"), "tconst")
     return group_features(facts, "nconst", vote_columns())
 
 
 def enriched_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct credits with their title's and rating's attributes; credits lacking either drop out."""
     dumps = FilmDumps(spark, data_dir)
-    credits = dumps.distinct_credits.select("tconst", "ordering", "nconst", "category", "job", "characters")
+    credits = dumps.credit_facts
     titles = dumps.titles.select("tconst", "titleType", "isAdult", "startYear", "genres")
     ratings = dumps.ratings.select("tconst", "averageRating", "numVotes")
     out = credits.join(titles, "tconst").join(ratings, "tconst")
@@ -136,7 +136,9 @@ def build_person_features(dumps: FilmDumps, k: int = film.TOP_VOTED) -> DataFram
     ratings = bounded_broadcast(ratings, k, 64)
     titles = bounded_broadcast(
         restrict_to_keys(title_attributes(dumps.titles), ratings.select("tconst"), "tconst"), k, 256)
-    credits = restrict_to_keys(dumps.credits, ratings.select("tconst"), "tconst").distinct()
+    texts = F.sha2(F.to_json(F.struct("job", "characters")), 256)
+    kept = restrict_to_keys(dumps.credits, ratings.select("tconst"), "tconst")
+    credits = kept.select("tconst", "ordering", "nconst", "category", F.unhex(texts).alias("_texts")).distinct()
     facts = (credits.select("tconst", "nconst", "category")
              .join(ratings, "tconst", "inner")
              .join(titles, "tconst", "left"))

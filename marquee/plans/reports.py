@@ -77,7 +77,7 @@ def person_top_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per credited person, the genre of most (credit, genre) pairs, ties to the smaller name."""
     dumps = FilmDumps(spark, data_dir)
     genres = title_attributes(dumps.titles).select("tconst", GENRE_LIST)
-    pairs = (dumps.distinct_credits.select("tconst", "nconst").join(genres, "tconst")
+    pairs = (dumps.credit_facts.select("tconst", "nconst").join(genres, "tconst")
              .select("nconst", F.explode(GENRE_LIST).alias("genre")))
     per_genre = pairs.groupBy("nconst", "genre").agg(F.count(F.lit(1)).alias("n"))
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("genre").alias("genre")))
@@ -103,7 +103,7 @@ FROM ranked WHERE rn = 1
 def most_credited_persons(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` persons with most distinct credits, ties by key, with names where known."""
     dumps = FilmDumps(spark, data_dir)
-    counts = dumps.distinct_credits.groupBy("nconst").agg(F.count(F.lit(1)).alias("credits"))
+    counts = dumps.credit_facts.groupBy("nconst").agg(F.count(F.lit(1)).alias("credits"))
     top = counts.orderBy(F.col("credits").desc(), F.col("nconst")).limit(k)
     ranked = top.select(F.row_number().over(Window.orderBy(F.col("credits").desc(), F.col("nconst")))
                         .cast("int").alias("credit_rank"), "nconst", "credits")
@@ -122,7 +122,7 @@ SELECT t.credit_rank, t.nconst, p.name, t.credits FROM top t LEFT JOIN typed_per
 def role_mix_by_title_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title type, the count and share of each credit role among titled credits."""
     dumps = FilmDumps(spark, data_dir)
-    titled = dumps.distinct_credits.select("tconst", "category").join(
+    titled = dumps.credit_facts.select("tconst", "category").join(
         dumps.titles.select("tconst", "titleType"), "tconst")
     counts = titled.groupBy("titleType", "category").agg(F.count(F.lit(1)).alias("credits"))
     total = F.sum("credits").over(Window.partitionBy("titleType"))
@@ -139,7 +139,7 @@ SELECT titleType, category, credits, credits * 1.0 / sum(credits) OVER (PARTITIO
 def title_crew_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per credited title: distinct credits, distinct persons, highest ordering, whether it has a row."""
     dumps = FilmDumps(spark, data_dir)
-    per_title = dumps.distinct_credits.groupBy("tconst").agg(
+    per_title = dumps.credit_facts.groupBy("tconst").agg(
         F.count(F.lit(1)).alias("credits"), F.countDistinct("nconst").alias("persons"),
         F.max("ordering").alias("max_ordering"))
     has_row = dumps.titles.select("tconst", F.lit(True).alias("_row"))
@@ -223,7 +223,7 @@ def approx_credit_heavy_hitters(spark: SparkSession, data_dir: str, support: flo
     counts are exact, which is within any estimate's error bound.
     """
     from marquee.session import reliable_checkpoint
-    counts = reliable_checkpoint(credit_counts(FilmDumps(spark, data_dir).distinct_credits))
+    counts = reliable_checkpoint(credit_counts(FilmDumps(spark, data_dir).credit_facts))
     total = counts.agg(F.sum("credits")).first()[0] or 0
     hitters = counts.filter(F.col("credits") >= F.lit(support * total))
     return hitters.select("nconst", F.col("credits").cast("double").alias("credits_estimate"),
@@ -233,7 +233,7 @@ def approx_credit_heavy_hitters(spark: SparkSession, data_dir: str, support: flo
 def approx_median_rating_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median rating over each person's distinct rated credits (exact below 100 values)."""
     dumps = FilmDumps(spark, data_dir)
-    rated = (dumps.distinct_credits.select("tconst", "nconst")
+    rated = (dumps.credit_facts.select("tconst", "nconst")
              .join(dumps.ratings.select("tconst", "averageRating"), "tconst")
              .filter(F.col("averageRating").isNotNull()))
     return rated.groupBy("nconst").agg(

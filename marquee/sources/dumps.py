@@ -65,5 +65,17 @@ class FilmDumps:
 
     @property
     def distinct_credits(self) -> DataFrame:
-        """Typed credits with redelivered identical rows counted once."""
+        """Typed credits with redelivered identical rows counted once, all six columns kept."""
         return self.credits.distinct()
+
+    @property
+    def credit_facts(self) -> DataFrame:
+        """Distinct credits as (tconst, ordering, nconst, category), for jobs that count credits.
+
+        Two credits that differ only in their long free-text columns stay two
+        credits: those columns are deduplicated through a SHA-256 fingerprint,
+        so the shuffle carries 32 bytes instead of the text.
+        """
+        texts = F.sha2(F.to_json(F.struct("job", "characters")), 256)
+        keyed = self.credits.select("tconst", "ordering", "nconst", "category", F.unhex(texts).alias("_texts"))
+        return keyed.distinct().drop("_texts")
