@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.cleaning import MISSING_MARKERS, is_invalid, missing_to_null, parse
+from marquee.functions.cleaning import MISSING_MARKERS, invalid_sql, missing_to_null, parse_sql, quote
 
-_KIND_TYPES = {"int": T.IntegerType(), "decimal": T.DoubleType(), "text": T.StringType()}
+_SQL_TYPES = {"int": "INT", "decimal": "DOUBLE", "text": "STRING"}
 
 
 class Typed(NamedTuple):
@@ -45,11 +45,10 @@ def normalize_nulls(df: DataFrame, columns: Iterable[str] | None = None,
                        for c in df.columns])
 
 
-def first_invalid(layout: Sequence[tuple[str, str]]) -> Column:
-    """Name of the first number column holding an invalid value, or NULL."""
-    checks = [F.when(is_invalid(F.col(name), kind), F.lit(name))
-              for name, kind in layout if kind != "text"]
-    return F.coalesce(*checks) if checks else F.lit(None).cast("string")
+def first_invalid_sql(layout: Sequence[tuple[str, str]]) -> str:
+    """SQL: name of the first number column holding an invalid value, or NULL."""
+    checks = [f"WHEN {invalid_sql(name, kind)} THEN '{name}'" for name, kind in layout if kind != "text"]
+    return f"CASE {' '.join(checks)} END" if checks else "CAST(NULL AS STRING)"
 
 
 def type_columns(df: DataFrame, layout: Sequence[tuple[str, str]],
@@ -63,11 +62,11 @@ def type_columns(df: DataFrame, layout: Sequence[tuple[str, str]],
     """
     check_columns(df, [name for name, _ in layout])
     rename = dict(rename or {})
-    flagged = df.withColumn("_invalid_column", first_invalid(layout))
-    typed = (flagged.filter(F.col("_invalid_column").isNull())
-             .select(*[parse(F.col(name), kind).cast(_KIND_TYPES[kind]).alias(rename.get(name, name))
-                       for name, kind in layout]))
-    quarantine = (flagged.filter(F.col("_invalid_column").isNotNull())
+    flagged = df.selectExpr("*", f"{first_invalid_sql(layout)} AS _invalid_column")
+    typed = (flagged.filter("_invalid_column IS NULL")
+             .selectExpr(*[f"CAST({parse_sql(name, kind)} AS {_SQL_TYPES[kind]}) AS {quote(rename.get(name, name))}"
+                           for name, kind in layout]))
+    quarantine = (flagged.filter("_invalid_column IS NOT NULL")
                   .withColumnRenamed("_invalid_column", "invalid_column"))
     return Typed(typed, quarantine)
 

@@ -12,7 +12,7 @@ from marquee.plans.sqltext import (TYPED_CREDITS, TYPED_PERSONS, TYPED_RATINGS,
                                    with_typed)
 from marquee.session import bounded_broadcast, job_dir
 from marquee.sources.dumps import FilmDumps
-from marquee.sources.store import materialize, read_table, write_table
+from marquee.sources.store import materialize
 
 # Order of the vote ranking: most votes first, missing votes last, then smaller key.
 def vote_order():
@@ -51,6 +51,13 @@ def ranked_top_voted(ratings: DataFrame, k: int = film.TOP_VOTED) -> DataFrame:
 
 
 def kept_ratings(ratings: DataFrame, k: int = film.TOP_VOTED) -> DataFrame:
+    """The ``k`` most-voted ratings, unranked.
+
+    When there are no more than ``k`` ratings all are kept, which one count
+    establishes without sorting; otherwise the distributed ranking decides.
+    """
+    if ratings.count() <= k:
+        return ratings
     return ranked_top_voted(ratings, k).drop("vote_rank")
 
 
@@ -146,11 +153,9 @@ def load_dumps(dumps: FilmDumps, out_dir: str) -> DataFrame:
     parts = []
     for name in film.DUMPS:
         typed = dumps.typed(name)
-        write_table(typed.typed, f"{out_dir}/{name}/typed")
-        write_table(typed.quarantine, f"{out_dir}/{name}/quarantine")
         # Counts come from the stored files' footers; every raw row is in exactly one of them.
-        rows_typed = read_table(spark, f"{out_dir}/{name}/typed").count()
-        rows_quarantined = read_table(spark, f"{out_dir}/{name}/quarantine").count()
+        rows_typed = materialize(typed.typed, f"{out_dir}/{name}/typed").count()
+        rows_quarantined = materialize(typed.quarantine, f"{out_dir}/{name}/quarantine").count()
         parts.append((name, rows_typed + rows_quarantined, rows_typed, rows_quarantined))
     return spark.createDataFrame(parts, "table_name string, rows_read bigint, rows_typed bigint, "
                                         "rows_quarantined bigint")

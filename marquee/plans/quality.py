@@ -21,7 +21,7 @@ def profile_columns(raw: DataFrame, table_name: str, layout) -> DataFrame:
     flags = [F.count(F.lit(1)).alias("rows")]
     for c, kind in layout:
         flags.append(F.count_if(is_missing(F.col(c))).alias(f"m_{c}"))
-        flags.append(F.count_if(is_invalid(F.col(c), kind)).alias(f"i_{c}"))
+        flags.append(F.count_if(is_invalid(c, kind)).alias(f"i_{c}"))
     totals = raw.agg(*flags)
     counts = totals.select(F.lit(table_name).alias("table_name"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col("rows"), F.col(f"m_{c}").alias("missing"),

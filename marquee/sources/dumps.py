@@ -40,12 +40,19 @@ class FilmDumps:
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self._raw: dict[str, DataFrame] = {}
+        self._typed: dict[str, Typed] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_dump(self.spark, dump_path(self.data_dir, name, self.fmt), film.DUMPS[name], self.fmt)
+        if name not in self._raw:
+            self._raw[name] = read_dump(self.spark, dump_path(self.data_dir, name, self.fmt), film.DUMPS[name],
+                                        self.fmt)
+        return self._raw[name]
 
     def typed(self, name: str) -> Typed:
-        return type_columns(self.raw(name), film.DUMPS[name], film.DUMP_RENAMES.get(name))
+        if name not in self._typed:
+            self._typed[name] = type_columns(self.raw(name), film.DUMPS[name], film.DUMP_RENAMES.get(name))
+        return self._typed[name]
 
     @property
     def titles(self) -> DataFrame:

@@ -57,7 +57,7 @@ def write_table(df: DataFrame, path: str, mode: str = "replace", label: str | No
         raise ValueError("mode must be 'replace' or 'append'")
     spark = df.sparkSession
     commit = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{path}/data/{commit}")
+    df.write.mode("errorifexists").parquet(commit_folder(path, commit))
     (spark.createDataFrame([(commit, mode, label)], _LOG_SCHEMA).coalesce(1)
      .write.mode("errorifexists").json(f"{path}/log/{commit}"))
     return commit
@@ -84,7 +84,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
+def commit_folder(path: str, commit: str) -> str:
+    return f"{path}/data/{commit}"
+
+
 def materialize(df: DataFrame, path: str, mode: str = "replace") -> DataFrame:
-    """Store ``df`` and return the stored table read back."""
-    write_table(df, path, mode)
+    """Store ``df`` and return the stored table read back.
+
+    After a replace, the table's contents are exactly the folder just
+    committed, so it is read directly.
+    """
+    commit = write_table(df, path, mode)
+    if mode == "replace":
+        return df.sparkSession.read.parquet(commit_folder(path, commit))
     return read_table(df.sparkSession, path)
