@@ -81,9 +81,13 @@ def _level_splits(x, seq, g, nd, counts, reg_lambda):
     hl = (r - start + 1).astype(float)
     gr, hr = G[k] - gl, H[k] - hl
     gain = 0.5 * (gl * gl / (hl + reg_lambda) + gr * gr / (hr + reg_lambda) - parent[k])
+    # Candidates come in (position, feature) order, so each node's are one contiguous run.
     # Per node: the largest gain, then the lowest position, then the lower feature.
-    pick = np.lexsort((c, r, -gain, k))
-    first = pick[np.unique(k[pick], return_index=True)[1]]
+    seg_start = np.flatnonzero(np.concatenate(([True], k[1:] != k[:-1])))
+    seg_max = np.maximum.reduceat(gain, seg_start)
+    seg_of = np.repeat(np.arange(len(seg_start)), np.diff(np.append(seg_start, len(k))))
+    hit = np.flatnonzero(gain == seg_max[seg_of])
+    first = hit[np.concatenate(([True], seg_of[hit[1:]] != seg_of[hit[:-1]]))]
     first = first[gain[first] > 0]
     nodes = k[first]
     best_gain[nodes] = gain[first]
