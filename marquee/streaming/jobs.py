@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.streaming.decode import STATUS, decode_records
 
@@ -58,40 +56,40 @@ def quarantine_query(stream: DataFrame, avro_schema: str, sink: str, checkpoint:
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str] = ("key", "value", "timestamp"),
-                 order: Sequence[str] = ("offset", "partition"),
-                 columns: Sequence[str] = ("partition", "offset", "key", "value", "timestamp")) -> DataFrame:
-    """Keep the first copy of each message, by ``order``, however late the copies arrive.
-
-    Copies are rows equal in ``keys`` (NULL equal to NULL).  State holds one
-    flag per distinct message; a copy arriving in the same micro-batch as its
-    original is resolved by ``order``, and one arriving later finds the flag.
+                 order: Sequence[str] = ("offset", "partition")) -> DataFrame:
+    """Per group of copies: the smallest ``order`` seen so far and the micro-batch that first saw it.
+
+    Copies are rows equal in ``keys`` (NULL equal to NULL).  A native streaming
+    aggregation keeps, per group, the minimum of ``order`` and the first
+    batch's timestamp (``current_timestamp()`` is fixed per micro-batch and
+    kept on replay); ``_now`` is the current batch's.  Run in update mode, a
+    group is new exactly when ``_first_seen == _now``.
     """
-    fields = [f for f in stream.schema.fields if f.name in columns]
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    names = [f.name for f in fields]
-
-    order_cols = list(order)
-
-    def keep_first(_key, batches, state):
-        if state.exists:
-            return
-        best = None
-        for frame in batches:
-            if len(frame) > 1:
-                frame = frame.sort_values(order_cols, kind="stable").head(1)
-            if best is None or tuple(frame[order_cols].iloc[0]) < tuple(best[order_cols].iloc[0]):
-                best = frame
-        if best is None:
-            return
-        state.update((True,))
-        yield best[names]
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        keep_first, out_schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
+    seen = F.min("_batch_time").alias("_first_seen")
+    return (stream.withColumn("_batch_time", F.current_timestamp())
+            .groupBy(*keys).agg(first, seen)
+            .withColumn("_now", F.current_timestamp()))
+
+
+def new_first_copies(batch: DataFrame, keys: Sequence[str] = ("key", "value", "timestamp"),
+                     order: Sequence[str] = ("offset", "partition"),
+                     columns: Sequence[str] = ("partition", "offset", "key", "value", "timestamp")) -> DataFrame:
+    """Rows of groups first seen in this micro-batch, with their smallest copy."""
+    fresh = batch.filter(F.col("_first_seen") == F.col("_now"))
+    out = fresh.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order])
+    return out.select(*columns)
 
 
 def dedup_query(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return start(first_copies(stream), checkpoint, trigger, sink=sink)
+    """Keep the first copy of each message, by offset then partition, however late the copies arrive.
+
+    State holds one row per distinct message; a copy in the same micro-batch
+    as its original is resolved by the minimum, a later one finds the group
+    already emitted.
+    """
+    writer = replaceable_batch_writer(sink, new_first_copies)
+    return start(first_copies(stream), checkpoint, trigger, batch_writer=writer, output_mode="update")
 
 
 def hourly_deltas(batch: DataFrame, avro_schema: str, schema_id: int = 1) -> DataFrame:

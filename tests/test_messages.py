@@ -15,7 +15,7 @@ from marquee import film
 from marquee.functions.avro import DecodeError, avro_schema_json, decode_record, encode_record, fields_of
 from marquee.plans import messaging
 from marquee.sources.messages import read_messages
-from marquee.streaming.jobs import first_copies, read_batches, start
+from marquee.streaming.jobs import dedup_query, read_batches
 
 KINDS = [k for _, k in fields_of(avro_schema_json(film.FEATURE_SCHEMA, "ActorItem"))]
 
@@ -124,12 +124,11 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
         pq.write_table(table.slice(i * third, third), str(topic / f"part-{i}.parquet"))
     sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
     stream = read_messages(spark, str(topic), {"maxFilesPerTrigger": "1"})
-    query = start(first_copies(stream), checkpoint, {"processingTime": "0 seconds"}, sink=sink)
+    query = dedup_query(stream, sink, checkpoint, {"processingTime": "0 seconds"})
     while query.lastProgress is None:
         time.sleep(0.2)
     query.stop()
-    query = start(first_copies(read_messages(spark, str(topic), {"maxFilesPerTrigger": "1"})),
-                  checkpoint, {"availableNow": True}, sink=sink)
+    query = dedup_query(read_messages(spark, str(topic), {"maxFilesPerTrigger": "1"}), sink, checkpoint)
     query.awaitTermination()
     got = [(r["partition"], r["offset"]) for r in
            read_batches(spark, sink, "partition int, offset bigint, key binary, value binary, timestamp timestamp")
