@@ -116,6 +116,28 @@ def hourly_totals(deltas: DataFrame) -> DataFrame:
         F.count("key").cast("bigint").alias("distinct_keys"))
 
 
+def write_predictions(scored: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
+                      options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Write a stream of predictions durably, with a checkpoint.
+
+    ``parquet`` stores each micro-batch under ``sink/batch_id=N`` (a replay
+    replaces it).  ``jdbc`` appends each batch to the table named by ``sink``
+    with its ``batch_id`` column, so a replayed batch is recognizable and
+    readers keep one copy per (batch_id, key).  ``console`` prints, for
+    inspection only.
+    """
+    options = dict(options or {})
+    if fmt == "console":
+        return scored.writeStream.format("console").option("checkpointLocation", checkpoint) \
+            .trigger(**(trigger or {"availableNow": True})).start()
+    if fmt == "jdbc":
+        def to_table(batch: DataFrame, batch_id: int) -> None:
+            batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").jdbc(
+                options["url"], sink, properties={k: v for k, v in options.items() if k != "url"})
+        return start(scored, checkpoint, trigger, batch_writer=to_table)
+    return start(scored, checkpoint, trigger, batch_writer=replaceable_batch_writer(sink, lambda b: b))
+
+
 def scoring_query(stream: DataFrame, avro_schema: str, model, key_field: str, sink: str, quarantine: str,
                   checkpoint: str, schema_id: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Score each well-formed record with ``model``; malformed messages go to ``quarantine``.

@@ -74,3 +74,21 @@ def test_cascade_with_a_hot_key(spark):
     kept_credits, kept_persons = cascade_subset(seed, [(credits, "tconst", "nconst"), (persons, "nconst", "nconst")])
     assert kept_credits.count() == 52
     assert sorted(r[0] for r in kept_persons.collect()) == ["hot", "p2"]
+
+
+def test_enrich_and_assemble(spark):
+    from pyspark.sql import types as T
+
+    from marquee.operators.features import assemble_features, enrich_facts
+    facts = spark.createDataFrame([("t1", "p1"), ("t2", "p1"), ("t9", "p2")], "tconst string, nconst string")
+    titles = spark.createDataFrame([("t1", 2000), ("t2", 2010)], "tconst string, year int")
+    enriched = enrich_facts(facts, [(titles, "tconst", "inner")])
+    assert sorted(tuple(r) for r in enriched.collect()) == [("t1", "p1", 2000), ("t2", "p1", 2010)]
+    counts = enriched.groupBy("nconst").count()
+    years = enriched.groupBy("nconst").agg(F.min("year").alias("first"))
+    persons = spark.createDataFrame([("p1",), ("p2",)], "nconst string")
+    schema = T.StructType([T.StructField("nconst", T.StringType()), T.StructField("n", T.IntegerType()),
+                           T.StructField("first", T.IntegerType())])
+    out = assemble_features(persons, [counts, years], "nconst", schema, {"count": "n"})
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+    assert [tuple(r) for r in out.collect()] == [("p1", 2, 2000)]
