@@ -22,7 +22,7 @@ from marquee.plans.sqltext import with_typed
 from marquee.session import bounded_broadcast, job_dir
 from marquee.sources.dumps import FilmDumps
 from marquee.sources.store import materialize, read_table, write_table
-from marquee.sources.tsv import tsv_lines, write_tsv
+from marquee.sources.tsv import write_tsv
 
 GENRE_LIST = "genre_list"
 TITLED = "_titled"

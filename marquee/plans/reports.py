@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from marquee.operators.unnest import tag_array
 from marquee.plans.features import GENRE_LIST, title_attributes
 from marquee.plans.sqltext import with_typed
-from marquee.session import bounded_broadcast
 from marquee.sources.dumps import FilmDumps
 
 # Relative standard deviation of the distinct-count sketch (about 1%).

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from marquee import film
 from marquee.functions.boosting import fit_boosted, predict_boosted
 from marquee.operators.cleaning import distinct_rows
-from marquee.operators.model import (feature_label_split, fit_regressor, load_model, mean_absolute_error,
-                                     predict, save_model)
+from marquee.operators.model import feature_label_split, fit_regressor, load_model, predict, save_model
+from marquee.operators.aggregates import mean_trial_score
 from marquee.operators.splits import holdout_blocks
-from marquee.operators.tuning import best_params, grid_rows, grid_search
+from marquee.operators.tuning import best_params, grid_rows, grid_search, refit_best
 from marquee.operators.tuning import grouped_search as run_grouped_search
 from marquee.plans.dataset import (COMPLETE_DATASET_ROWS_SQL, TEST_KEY_SQL, read_dataset, split_rows)
 from marquee.session import job_dir, reliable_checkpoint
@@ -110,8 +110,7 @@ def run_search(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = materialize(trials, f"{out}/trials")
     grid = spark.createDataFrame([tuple(r.values()) for r in _grid()],
                                  "param_id int, eta double, gamma int, max_depth int")
-    per_set = trials.groupBy("param_id").agg(F.count(F.lit(1)).cast("int").alias("trials"),
-                                             F.avg("mae").alias("mean_mae"))
+    per_set = mean_trial_score(trials, ["param_id"], "mae", name="mean_mae")
     per_set = grid.join(per_set, "param_id").select("param_id", "eta", "gamma", "max_depth", "trials",
                                                      "mean_mae")
     return materialize(per_set, f"{out}/sets")
@@ -224,22 +223,15 @@ SELECT m.train_rows, m.test_rows, m.train_mean,
 
 def refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the winning parameter set on all training rows, save it, report held-out error."""
-    best = best_parameter_set(spark, data_dir).first()
-    if best is None:
-        raise ValueError("the search produced no usable parameter set")
     train = reliable_checkpoint(training_rows(spark, data_dir))
     test = test_rows(spark, data_dir)
-    model = fit_regressor(train, film.LABEL, features_of(train), best["eta"], best["gamma"],
-                          best["max_depth"], ROUNDS, learner=learner(spark))
+    params, model, test_mae = refit_best(train, test, film.LABEL, features_of(train), search_results(spark, data_dir),
+                                         rounds=ROUNDS, learner=learner(spark), ids=[film.KEY])
     save_model(model, model_path(spark, data_dir, "best"), spark)
-    report = mean_absolute_error(predict(model, test, [film.KEY], [film.LABEL]), film.LABEL, name="test_mae")
-    n_train, n_test = train.count(), test.count()
-    return report.select(F.lit(best["param_id"]).cast("int").alias("param_id"),
-                         F.lit(best["eta"]).cast("double").alias("eta"),
-                         F.lit(best["gamma"]).cast("int").alias("gamma"),
-                         F.lit(best["max_depth"]).cast("int").alias("max_depth"),
-                         F.lit(n_train).cast("bigint").alias("train_rows"),
-                         F.lit(n_test).cast("bigint").alias("test_rows"), "test_mae")
+    row = (int(params["param_id"]), float(params["eta"]), int(params["gamma"]), int(params["max_depth"]),
+           train.count(), test.count(), None if test_mae is None else float(test_mae))
+    return spark.createDataFrame([row], "param_id int, eta double, gamma int, max_depth int, train_rows bigint, "
+                                        "test_rows bigint, test_mae double")
 
 
 def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
