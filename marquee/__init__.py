@@ -7,4 +7,4 @@ job built from DataFrame operators that take column names as arguments; the
 film-specific names live in :mod:`marquee.film`.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee import __version__
+
 OUTPUT_DIR_CONF = "spark.marquee.outputDir"
 BROADCAST_LIMIT_CONF = "spark.marquee.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -38,11 +40,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for the stored tables, models and stream sinks of the ready-made jobs."""
+    """Root folder for the stored tables, models and stream sinks of the ready-made jobs, per library version."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/marquee-output"
+    root = configured.rstrip("/") if configured else checkpoint_dir(spark).rstrip("/") + "/marquee-output"
+    # Stream checkpoints and stored search results are only valid for the code that wrote them.
+    return f"{root}/v{__version__}"
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
