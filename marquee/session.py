@@ -8,6 +8,7 @@ under the checkpoint directory.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -42,9 +43,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Root folder for the stored tables, models and stream sinks of the ready-made jobs, per library version."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
-    root = configured.rstrip("/") if configured else checkpoint_dir(spark).rstrip("/") + "/marquee-output"
+    if configured:
+        root = configured.rstrip("/")
+    else:
+        # The configured folder, not the per-application subfolder, so later sessions find earlier outputs.
+        base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        root = base.rstrip("/") + "/marquee-output"
     # Stream checkpoints and stored search results are only valid for the code that wrote them.
-    return f"{root}/v{__version__}"
+    return f"{root}/v{__version__}-{code_fingerprint()}"
+
+
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Short hash of the package's source files."""
+    digest = hashlib.sha1()
+    root = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:8]
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
