@@ -154,3 +154,37 @@ def test_stream_scores_equal_batch_scores(spark):
     for k, r in streamed.items():
         assert r["prediction"] == pytest.approx(batch[k])
 
+
+
+def test_scoring_restart_neither_loses_nor_repeats(spark, tmp_path):
+    from marquee.plans.training import best_model
+    from marquee.streaming.jobs import scoring_query
+    d = data_dir("sf0.001")
+    model = best_model(spark, d)
+    # The topic split into three files that arrive one at a time.
+    table = pq.read_table(os.path.join(d, "actor_messages.parquet"))
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    third = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * third, third), str(topic / f"part-{i}.parquet"))
+    sink, quarantine, checkpoint = (str(tmp_path / n) for n in ("predictions", "quarantine", "checkpoint"))
+
+    def run(trigger):
+        stream = read_messages(spark, str(topic), {"maxFilesPerTrigger": "1"})
+        return scoring_query(stream, messaging.AVRO_SCHEMA, model, film.KEY, sink, quarantine, checkpoint,
+                             film.SCHEMA_ID, trigger)
+
+    query = run({"processingTime": "0 seconds"})
+    while query.lastProgress is None:
+        time.sleep(0.2)
+    query.stop()
+    run({"availableNow": True}).awaitTermination()
+    got = [(r["partition"], r["offset"]) for r in read_batches(spark, sink, messaging.PREDICTION_SCHEMA).collect()]
+    bad = [(r["partition"], r["offset"]) for r in
+           read_batches(spark, quarantine, "partition int, offset bigint, key binary, value binary, status string")
+           .collect()]
+    raw = table.to_pylist()
+    ok = {(r["partition"], r["offset"]) for r in raw if brute_status(r["value"]) == "ok"}
+    assert len(got) == len(set(got)) and set(got) == ok
+    assert sorted(bad) == sorted((r["partition"], r["offset"]) for r in raw if brute_status(r["value"]) != "ok")
