@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import film
+from marquee.functions.fingerprint import text_fingerprint
 from marquee.operators.aggregates import (category_shares, fact_count, mean_features, range_features,
                                           tag_pairs, tag_shares)
 from marquee.operators.features import group_features
@@ -136,9 +137,9 @@ def build_person_features(dumps: FilmDumps, k: int = film.TOP_VOTED) -> DataFram
     ratings = bounded_broadcast(ratings, k, 64)
     titles = bounded_broadcast(
         restrict_to_keys(title_attributes(dumps.titles), ratings.select("tconst"), "tconst"), k, 256)
-    texts = F.sha2(F.to_json(F.struct("job", "characters")), 256)
     kept = restrict_to_keys(dumps.credits, ratings.select("tconst"), "tconst")
-    credits = kept.select("tconst", "ordering", "nconst", "category", F.unhex(texts).alias("_texts")).distinct()
+    credits = kept.select("tconst", "ordering", "nconst", "category",
+                          text_fingerprint("job", "characters").alias("_texts")).distinct()
     facts = (credits.select("tconst", "nconst", "category")
              .join(ratings, "tconst", "inner")
              .join(titles, "tconst", "left"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import film
+from marquee.functions.fingerprint import text_fingerprint
 from marquee.operators.cleaning import Typed, check_columns, type_columns
 from marquee.sources.tsv import read_tsv
 
@@ -80,9 +81,9 @@ class FilmDumps:
         """Distinct credits as (tconst, ordering, nconst, category), for jobs that count credits.
 
         Two credits that differ only in their long free-text columns stay two
-        credits: those columns are deduplicated through a SHA-256 fingerprint,
-        so the shuffle carries 32 bytes instead of the text.
+        credits: those columns are deduplicated through a 16-byte fingerprint,
+        so the shuffle carries the fingerprint instead of the text.
         """
-        texts = F.sha2(F.to_json(F.struct("job", "characters")), 256)
-        keyed = self.credits.select("tconst", "ordering", "nconst", "category", F.unhex(texts).alias("_texts"))
+        keyed = self.credits.select("tconst", "ordering", "nconst", "category",
+                                    text_fingerprint("job", "characters").alias("_texts"))
         return keyed.distinct().drop("_texts")

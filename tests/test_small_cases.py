@@ -92,3 +92,12 @@ def test_enrich_and_assemble(spark):
     out = assemble_features(persons, [counts, years], "nconst", schema, {"count": "n"})
     assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
     assert [tuple(r) for r in out.collect()] == [("p1", 2, 2000)]
+
+
+def test_text_fingerprint_separates_tuples(spark):
+    from marquee.functions.fingerprint import text_fingerprint
+    rows = [("a", None), ("a", ""), (None, "a"), ("", "a"), ("1:a", ""), ("", "1:a"), ("a", "b"), ("ab", None),
+            ("a", None)]
+    df = spark.createDataFrame(rows, "job string, characters string")
+    prints = [bytes(r[0]) for r in df.select(text_fingerprint("job", "characters")).collect()]
+    assert len(set(prints[:8])) == 8 and prints[0] == prints[8]
