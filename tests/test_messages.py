@@ -41,6 +41,7 @@ def topic_rows(folder):
 
 
 def test_codec_small_case():
+    # A record made up for the test: ("nm1", 1970, 3, 1.5); then truncated, padded and corrupted copies.
     payload = bytes.fromhex("066E6D31E41E06000000000000F83F")
     kinds = ["string", "int", "int", "double"]
     assert decode_record(payload, kinds) == ["nm1", 1970, 3, 1.5]
