@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.fingerprint import text_fingerprint
 from marquee.operators.unnest import tag_array
 from marquee.plans.features import GENRE_LIST, title_attributes
 from marquee.plans.sqltext import with_typed
@@ -261,7 +262,10 @@ def sample_credits(spark: SparkSession, data_dir: str, fraction: float = 0.01, s
 def orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw credits whose title or person key has no row in the dumps."""
     dumps = FilmDumps(spark, data_dir)
-    credits = dumps.raw("title_principals").distinct()
+    raw = dumps.raw("title_principals")
+    # Distinct raw rows, with the long text columns compared through a fingerprint.
+    credits = raw.select("tconst", "ordering", "nconst", "category",
+                         text_fingerprint("job", "characters").alias("_texts")).distinct()
     titles = dumps.raw("title_basics").select("tconst").distinct().withColumn("_t", F.lit(True))
     persons = dumps.raw("name_basics").select("nconst").distinct().withColumn("_p", F.lit(True))
     out = credits.join(titles, "tconst", "left").join(persons, "nconst", "left")
