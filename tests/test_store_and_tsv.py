@@ -69,3 +69,14 @@ def test_feature_export_reads_back(spark):
                 assert int(text) == value
             else:
                 assert text == value
+
+
+def test_feature_table_replace_then_append(spark):
+    from marquee.plans.features import materialize_feature_table
+    d = data_dir("sf0.001")
+    once = materialize_feature_table(spark, d, "replace").collect()
+    again = materialize_feature_table(spark, d, "replace").collect()
+    key = lambda r: r["nconst"]
+    assert sorted(once, key=key) == sorted(again, key=key) and len({r["nconst"] for r in once}) == len(once)
+    doubled = materialize_feature_table(spark, d, "append").collect()
+    assert sorted(doubled, key=key) == sorted(once * 2, key=key)
