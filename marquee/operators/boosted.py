@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 
 from marquee.functions.boosting import fit_boosted, model_from_dict, model_to_dict, predict_boosted
 
-DEFAULT_MAX_ROWS = 2_000_000
+# A fit holds the features, their sort orders and per-level work arrays: about
+# 8 bytes x 56 features x 4 arrays per row, so 500,000 rows need roughly 1 GB.
+DEFAULT_MAX_ROWS = 500_000
 MAX_ROWS_CONF = "spark.marquee.exactLearner.maxRows"
 
 
