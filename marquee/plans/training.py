@@ -150,7 +150,7 @@ def _fit_and_score(pdf: pd.DataFrame, params) -> float:
 def grouped_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid search with one full copy of the search rows per parameter set, trained inside its group."""
     rows = reliable_checkpoint(search_blocks_of(spark, data_dir))
-    limit = int(spark.conf.get(GROUPED_MAX_ROWS_CONF, "1000000"))
+    limit = int(spark.conf.get(GROUPED_MAX_ROWS_CONF, "500000"))
     return run_grouped_search(rows, _grid(), _fit_and_score, limit)
 
 
