@@ -127,6 +127,22 @@ def score_stream(spark: SparkSession, data_dir: str, model, job: str) -> DataFra
         "partition", "offset", "nconst", "prediction")
 
 
+QUARANTINE_SCHEMA = ("partition int, offset bigint, key binary, value binary, status string, "
+                     "timestamp timestamp")
+
+
+def score_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the scoring stream quarantined, per status and UTC day of creation.
+
+    Runs (or resumes) the scoring stream, then reads its quarantine sink.
+    """
+    score_actor_stream(spark, data_dir)
+    quarantined = read_batches(spark, job_dir(spark, "score_actor_stream", data_dir) + "/quarantine",
+                               QUARANTINE_SCHEMA)
+    day = F.window("timestamp", "1 day")["start"].alias("day_start")
+    return quarantined.groupBy(day, STATUS).agg(F.count(F.lit(1)).alias("messages"))
+
+
 def score_actor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming: one predicted rating per well-formed message, written durably with a checkpoint."""
     return score_stream(spark, data_dir, best_model(spark, data_dir), "score_actor_stream")

@@ -153,7 +153,8 @@ def scoring_query(stream: DataFrame, avro_schema: str, model, key_field: str, si
             ok = decoded.filter(F.col(STATUS) == "ok").select("partition", "offset", "record.*")
             scored = predict(model, ok, ["partition", "offset", key_field])
             scored.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-            (decoded.filter(F.col(STATUS) != "ok").select("partition", "offset", "key", "value", STATUS)
+            (decoded.filter(F.col(STATUS) != "ok")
+             .select("partition", "offset", "key", "value", STATUS, "timestamp")
              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
         finally:
             decoded.unpersist()

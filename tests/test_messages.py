@@ -189,3 +189,16 @@ def test_scoring_restart_neither_loses_nor_repeats(spark, tmp_path):
     ok = {(r["partition"], r["offset"]) for r in raw if brute_status(r["value"]) == "ok"}
     assert len(got) == len(set(got)) and set(got) == ok
     assert sorted(bad) == sorted((r["partition"], r["offset"]) for r in raw if brute_status(r["value"]) != "ok")
+
+
+def test_quarantine_report(spark):
+    d = data_dir("sf0.01")
+    want = defaultdict(int)
+    for r in topic_rows("sf0.01"):
+        status = brute_status(r["value"])
+        if status != "ok":
+            day = r["timestamp"].astimezone(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0,
+                                                                  tzinfo=None)
+            want[(day, status)] += 1
+    got = {(r["day_start"], r["status"]): r["messages"] for r in messaging.score_quarantine_report(spark, d).collect()}
+    assert got == dict(want)
