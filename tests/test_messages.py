@@ -202,3 +202,16 @@ def test_quarantine_report(spark):
             want[(day, status)] += 1
     got = {(r["day_start"], r["status"]): r["messages"] for r in messaging.score_quarantine_report(spark, d).collect()}
     assert got == dict(want)
+
+
+def test_file_topics_read_by_folder_file_or_glob(spark, tmp_path):
+    from marquee.sources.messages import write_messages
+    single = os.path.join(data_dir("sf0.001"), "actor_messages.parquet")
+    batch = read_messages(spark, single, stream=False)
+    n = batch.count()
+    assert n == pq.read_metadata(single).num_rows
+    folder = str(tmp_path / "topic")
+    write_messages(batch, folder)
+    assert read_messages(spark, folder, stream=False).count() == n
+    assert read_messages(spark, folder + "/*.parquet", stream=False).count() == n
+    assert read_messages(spark, folder, stream=True).isStreaming
