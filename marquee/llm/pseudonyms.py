@@ -26,7 +26,7 @@ _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # to 2099-12-
 
 #: One group per kind; the first that matches at a place is tried.
 _VALUES = re.compile(r"""
-    (?P<email>[^\s@<>"'(),;:|]+@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
+    (?P<email>(?<![^\s@<>"'(),;:|])[^\s@<>"'(),;:|]+@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
   | (?<![\w.])(?:
         (?P<date>(?:19|20)\d\d[-/]\d\d[-/]\d\d|\d\d[-/.]\d\d[-/.](?:19|20)\d\d)(?![\w-])
       | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
