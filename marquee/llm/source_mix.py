@@ -18,6 +18,8 @@ from marquee.llm.storage import stored
 #: Stands for a missing label.
 NO_LABEL = ""
 
+_ADDED = ("n_tokens", "probability", "weight", "sampled")
+
 Target = Mapping[str, float] | float
 
 
@@ -72,14 +74,26 @@ def raked_weights(cells: DataFrame, targets: Mapping[str, Target], tolerance: fl
     return cells.drop(*(f"{label} share" for label in targets))
 
 
+def _sampling_rate(raked: DataFrame, keep_share: float) -> float:
+    """The factor's multiple, in steps of a tenth, that samples ``keep_share`` of the tokens or a little less."""
+    most, total = raked.agg(F.max("factor"), F.sum("tokens")).first()
+    if not most:
+        return 1.0
+    rates = [1.1 ** k / most for k in range(100)]
+    taken = raked.agg(*(F.sum(F.col("tokens") * F.least(F.col("factor") * rate, F.lit(1.0))) for rate in rates)).first()
+    return max((rate for rate, tokens in zip(rates, taken) if tokens <= keep_share * total), default=rates[0])
+
+
 def calibrated_sample(docs: DataFrame, targets: Mapping[str, Target], id_col: str = "doc_id",
-                      text_col: str = "text", seed: int = 0) -> DataFrame:
-    """``docs`` with ``n_tokens``, ``probability`` and ``sampled``, so that the sample meets all ``targets``.
+                      text_col: str = "text", keep_share: float = 0.5, seed: int = 0) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``probability``, ``weight`` and ``sampled``; the weighted sample meets all ``targets``.
 
     ``targets`` maps label columns to target shares of the tokens (see
-    :func:`target_shares`); tokens are counted as words.  The documents the
-    mix is shortest of have probability 1 and all others less in proportion,
-    so the expected shares of the sample are the raked ones.  The draw is a
+    :func:`target_shares`); tokens are counted as words.  About ``keep_share``
+    of all tokens are sampled, each document with a probability in proportion
+    to its raked weight.  Where the targets ask for more than there is, the
+    documents are all taken and ``weight`` tells how often to repeat them; it
+    is 1 elsewhere.  The draw is a
     hash of id, text and ``seed``: it repeats, and equal rows share their
     fate.  Null labels are one value of their own.  Documents without words
     carry no weight and get the probability of their labels, or 0 where only
@@ -90,14 +104,15 @@ def calibrated_sample(docs: DataFrame, targets: Mapping[str, Target], id_col: st
     labels = {f"_mix_{label}": target for label, target in targets.items()}
     cells = stored(keyed.groupBy(*labels).agg(F.sum("_mix_tokens").alias("tokens")).where("tokens > 0"))
     raked = raked_weights(cells, labels).withColumn("factor", F.col("weight") / F.col("tokens"))
-    most = raked.agg(F.max("factor")).first()[0] or 1.0
-    chance = stored(raked.select(*labels, (F.col("factor") / most).alias("_mix_probability")))
+    asked = F.lit(_sampling_rate(raked, keep_share)) * F.col("factor")
+    chance = stored(raked.select(*labels, F.least(asked, F.lit(1.0)).alias("_mix_probability"),
+                                 F.greatest(asked, F.lit(1.0)).alias("_mix_weight")))
     drawn = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     named = keyed.join(chance, [*labels], "left")
     probability = F.coalesce("_mix_probability", F.lit(0.0))
-    return named.select(*(F.col(f"`{c}`") for c in docs.columns if c not in ("n_tokens", "probability", "sampled")),
+    return named.select(*(F.col(f"`{c}`") for c in docs.columns if c not in _ADDED),
                         F.col("_mix_tokens").alias("n_tokens"), probability.alias("probability"),
-                        (drawn < probability).alias("sampled"))
+                        F.coalesce("_mix_weight", F.lit(1.0)).alias("weight"), (drawn < probability).alias("sampled"))
 
 
 def content_kind(text_col: str = "text") -> Column:
