@@ -103,6 +103,12 @@ def _shingle_sets(words: int):
     return run
 
 
+def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc_id, shingles in zip(batch["doc_id"], batch["shingles"]):
+            yield pd.DataFrame({"doc_id": doc_id, "shingle": np.frombuffer(shingles, np.int64)})
+
+
 def _similar(percent: int):
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -155,22 +161,20 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("b_sketch")), "b")
               .join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("a_sketch")), "a")
               .where(_differing_bits() <= limit).select("a", "b"))
-    links = stored(_confirm(to_hub, sets, percent))
-    groups = components(links)
-
-    # Members outside their hub's component may still be linked with each other or with other members of it.
-    joined = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    mixed = joined.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                         F.count("*").alias("n")).where("x < y and n > 2")
-    open_members = stored(joined.join(mixed.select("bucket"), "bucket").join(sketches, "doc_id"))
-    side = lambda p: open_members.select("bucket", *(F.col(c).alias(f"{p}{t}") for c, t in (
-        ("doc_id", ""), ("component", "_component"), ("sketch", "_sketch"), ("hub", "_hub"))))
-    rest = (side("a").join(side("b"), "bucket")
-            .where("a < b and a_component <> b_component and a <> a_hub").where(_differing_bits() <= limit)
-            .select("a", "b").distinct())
-    links = links.unionByName(stored(_confirm(rest, sets, percent)))
-    groups = components(links)
+    groups = components(_confirm(to_hub, sets, percent))
+
+    # Members outside their hub's component may still be linked with any other member.  The pairs most alike by
+    # their sketches come first: what they join needs no further comparison, which leaves few for the full limit.
+    for bits in (int(2 * _SAMPLES * (1 - percent / 100)), limit):
+        joined = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+        mixed = joined.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                             F.count("*").alias("n")).where("x < y and n > 2")
+        open_members = stored(joined.join(mixed.select("bucket"), "bucket"))
+        if open_members.isEmpty():
+            break
+        found = _confirm(_open_pairs(open_members, sketches, sets, bits, percent), sets, percent)
+        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(found))
 
     first = same.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "set_low", "set_high", F.coalesce("component", "first_id").alias("component"))
@@ -181,6 +185,30 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def _open_pairs(members: DataFrame, sketches: DataFrame, sets: DataFrame, bits: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of bucket members in different components that may be similar enough.
+
+    A shingle that no other member has cannot be shared, so the number of
+    such shingles bounds the similarity: copies edited too much in places of
+    their own drop out here, however large their bucket.
+    """
+    documents = members.select("doc_id").distinct()
+    own_sets = stored(sets.join(documents, "doc_id", "left_semi"))
+    alone = (own_sets.mapInPandas(_shingle_rows, "doc_id long, shingle long").groupBy("shingle")
+             .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+             .groupBy("doc_id").agg(F.count("*").alias("alone")))
+    known = stored(own_sets.select("doc_id", (F.octet_length("shingles") / 8).cast("long").alias("size"))
+                   .join(alone, "doc_id", "left").join(sketches, "doc_id").na.fill(0, ["alone"]))
+    placed = members.join(known, "doc_id")
+    side = lambda p: placed.select("bucket", F.col("doc_id").alias(p), *(
+        F.col(c).alias(f"{p}_{c}") for c in ("component", "sketch", "hub", "size", "alone")))
+    return (side("a").join(side("b"), "bucket")
+            .where("a < b and a_component <> b_component and a <> a_hub")
+            .where(f"100 * (a_size - a_alone) >= {percent} * (b_size + a_alone)")
+            .where(f"100 * (b_size - b_alone) >= {percent} * (a_size + b_alone)")
+            .where(_differing_bits() <= bits).select("a", "b").distinct())
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set")), "b")
