@@ -31,6 +31,7 @@ from marquee.llm.storage import stored
 from marquee.llm.words import mix
 
 _SEGMENT = 1 << 19
+_RESULT = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 _BASE = 0x5851F42D4C957F2D
 _PLACE_BITS = np.uint64(24)
 _PLACE = np.uint64((1 << 24) - 1)
@@ -125,12 +126,11 @@ def _scan(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, row_key, text in zip(batch["doc_id"], batch["row_key"], batch["text"]):
-                text = text or b""
-                first, last, anchor, content = anchor_runs(text, length)
-                rows.append((doc_id, row_key, len(text), hashlib.sha256(text).hexdigest(), _pack(first, last),
-                             anchor, content))
-            yield pd.DataFrame(rows, columns=["doc_id", "row_key", "n_bytes", "sha256", "span", "anchor", "content"])
+            for row_key, text in zip(batch["row_key"], batch["text"]):
+                first, last, anchor, content = anchor_runs(text or b"", length)
+                if len(first):
+                    rows.append((row_key, _pack(first, last), anchor, content))
+            yield pd.DataFrame(rows, columns=["row_key", "span", "anchor", "content"])
     return run
 
 
@@ -148,14 +148,18 @@ def _count_strings(length: int):
     return run
 
 
-def _remove(length: int):
+def _remove(length: int, with_text: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for row_key, text, spans in zip(batch["row_key"], batch["text"], batch["spans"]):
-                kept, stretches = remove_strings(text, *_unpack(np.asarray(spans, np.int64)), length)
-                rows.append((row_key, kept, stretches))
-            yield pd.DataFrame(rows, columns=["row_key", "kept", "n_spans"])
+            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
+                text = text or b""
+                kept, stretches = text, 0
+                if spans is not None:
+                    kept, stretches = remove_strings(text, *_unpack(np.asarray(spans, np.int64)), length)
+                rows.append((doc_id, len(text), len(text) - len(kept), stretches, hashlib.sha256(kept).hexdigest(),
+                             *([kept] if with_text else [])))
+            yield pd.DataFrame(rows, columns=_RESULT + ["kept"] * with_text)
     return run
 
 
@@ -169,14 +173,12 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     removed from each of them.  Returns one row per input row: ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (stretches removed) and
     ``kept_sha256`` (of the remaining bytes), and with ``with_text`` also
-    ``kept``, the remaining bytes (null where nothing was removed).  Other
-    columns of ``docs`` are ignored.
+    ``kept``, the remaining bytes.  Other columns of ``docs`` are ignored.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     source = source.withColumn("row_key", F.xxhash64("doc_id", "text"))
     scanned = stored(source.mapInPandas(_scan(length), (
-        "doc_id long, row_key long, n_bytes long, sha256 string, span array<long>, anchor array<long>, "
-        "content array<long>")))
+        "row_key long, span array<long>, anchor array<long>, content array<long>")))
     runs = scanned.select("row_key", F.inline(F.arrays_zip("span", "anchor", "content")))
 
     shared = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
@@ -188,11 +190,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         F.count("*").alias("n"), F.min(F.struct("row_key", "span")).alias("first")))
     repeated = shared_runs.join(kinds.where("n = 1").select("anchor", "content"), ["anchor", "content"], "left_anti")
 
-    texts = stored(source.join(shared_runs.select("row_key").distinct(), "row_key", "left_semi")
-                   .select("row_key", "text").dropDuplicates(["row_key"]))
     edges = kinds.select("first.row_key", "first.span", (F.col("n") == 1).alias("single")).groupBy("row_key").agg(
         F.collect_list(F.struct("span", "single")).alias("edge"))
-    strings = stored(texts.join(edges, "row_key")
+    strings = stored(source.join(edges, "row_key")
                      .select("row_key", "text", F.col("edge.span").alias("spans"), F.col("edge.single").alias("single"))
                      .mapInPandas(_count_strings(length), "string long, row_key long, start long, single boolean"))
     seen_again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
@@ -201,10 +201,6 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     spans = repeated.select("row_key", "span").unionByName(starts).groupBy("row_key").agg(
         F.collect_set("span").alias("spans"))
-    cleaned = (texts.join(spans, "row_key").mapInPandas(_remove(length), "row_key long, kept binary, n_spans long")
-               .select("row_key", "n_spans", F.octet_length("kept").cast("long").alias("left"),
-                       F.sha2("kept", 256).alias("left_sha256"), *(["kept"] if with_text else [])))
-    return scanned.select("doc_id", "row_key", "n_bytes", "sha256").join(cleaned, "row_key", "left").select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
-        F.coalesce("left_sha256", "sha256").alias("kept_sha256"), *(["kept"] if with_text else []))
+    kinds_of_result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return source.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInPandas(
+        _remove(length, with_text), kinds_of_result + ", kept binary" * with_text)
