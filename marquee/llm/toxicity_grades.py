@@ -83,7 +83,10 @@ def fit_grades(places: list[np.ndarray], values: list[np.ndarray], grade: np.nda
     above = (grade[:, None] >= grades).astype(float)
     threshold = -np.log((above.mean(axis=0) + 1e-3) / (1 - above.mean(axis=0) + 1e-3))
 
-    # Half the largest eigenvalue of the squared features bounds the curvature.
+    if not len(kept):
+        return GradeModel(np.zeros(_FEATURES), threshold)
+
+    # The largest eigenvalue of the features' second moments bounds the curvature.
     probe = np.ones(len(kept))
     for _ in range(15):
         probe /= np.linalg.norm(probe) + 1e-12
