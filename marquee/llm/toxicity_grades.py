@@ -64,6 +64,14 @@ class GradeModel:
         return 1 / (1 + np.exp(-np.clip(scores[:, None] - self.thresholds, -30, 30)))
 
 
+def _documents_with(places: list[np.ndarray]) -> np.ndarray:
+    """In how many documents each feature occurs."""
+    found = np.zeros(_FEATURES, np.int64)
+    for features in places:
+        found[features] += 1
+    return found
+
+
 def fit_grades(places: list[np.ndarray], values: list[np.ndarray], grade: np.ndarray, penalty: float = 5e-3,
                least_docs: int = 3, most_share: float = 0.25, steps: int = 300) -> GradeModel:
     """Accelerated proximal gradient on the cumulative-link likelihood with an absolute-value penalty.
@@ -71,12 +79,12 @@ def fit_grades(places: list[np.ndarray], values: list[np.ndarray], grade: np.nda
     Features in fewer than ``least_docs`` training documents or in more than
     ``most_share`` of them tell nothing about toxicity and have weight 0.
     """
-    sizes = np.array([len(p) for p in places])
-    doc, column, value = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(places), np.concatenate(values)
-    found = np.bincount(column, minlength=_FEATURES)
-    use = ((found >= least_docs) & (found <= most_share * len(sizes)))[column]
-    kept, column = np.unique(column[use], return_inverse=True)
-    doc, value, n = doc[use], value[use], len(sizes)
+    n, found = len(places), _documents_with(places)
+    known = (found >= least_docs) & (found <= most_share * n)
+    use = [known[p] for p in places]
+    doc = np.repeat(np.arange(n), [np.count_nonzero(u) for u in use])
+    kept, column = np.unique(np.concatenate([p[u] for p, u in zip(places, use)]), return_inverse=True)
+    value = np.concatenate([v[u] for v, u in zip(values, use)]).astype(float)
     largest = np.sqrt(np.bincount(column, value ** 2, len(kept)) / n) + 1e-9
     value = value / largest[column]
     grades = np.arange(1, grade.max() + 1)
@@ -115,8 +123,7 @@ def severity_grades(places: list[np.ndarray], values: list[np.ndarray], toxic: n
     Toxic documents are split at the median amount of typical features, those
     ten times as frequent among toxic documents as among the others.
     """
-    found = [np.bincount(np.concatenate([p for p, t in zip(places, toxic) if t == k] or [np.empty(0, np.int64)]),
-                         minlength=_FEATURES) for k in (0, 1)]
+    found = [_documents_with([p for p, t in zip(places, toxic) if t == k]) for k in (0, 1)]
     rate = [(f + 0.5) / (np.count_nonzero(toxic == k) + 1) for k, f in enumerate(found)]
     typical = (rate[1] > 10 * rate[0]) & (found[1] > 2)
     amount = np.array([v[typical[p]].sum() for p, v in zip(places, values)])
@@ -135,7 +142,7 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", l
     are graded by the thresholds alone.  Without labels of two grades,
     severity is null and nothing is toxic.
     """
-    @F.pandas_udf("places array<long>, amounts array<double>")
+    @F.pandas_udf("places array<int>, amounts array<float>")
     def features(text: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([sparse_features(t) for t in text], columns=["places", "amounts"])
 
@@ -145,8 +152,8 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", l
     if rows["label"].nunique() < 2:
         return out.select("doc_id", F.lit(None).cast("double").alias("severity"), F.lit(0).alias("grade"),
                           F.lit(False).alias("toxic"))
-    rows = rows.sort_values([id_col, "label"])
-    places, amounts = ([np.asarray(x, kind) for x in rows[c]] for c, kind in (("places", np.int64), ("amounts", float)))
+    rows = rows.sort_values([id_col, "label"], ignore_index=True)
+    places, amounts = ([np.asarray(x, kind) for x in rows[c]] for c, kind in (("places", np.int32), ("amounts", np.float32)))
     grade = rows["label"].to_numpy(np.int64)
     if grade.max() == 1:
         grade = severity_grades(places, amounts, grade)
