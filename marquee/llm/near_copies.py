@@ -15,11 +15,13 @@ members still outside the hub's component are compared further.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
@@ -29,7 +31,7 @@ from marquee.llm.words import mix, shingle_set
 BANDS = 20
 ROWS = 5
 SKETCH_WORDS = 8
-_BITS = SKETCH_WORDS * 64
+_PARITY_WORDS = 16
 _SAMPLES = BANDS * ROWS
 _CHUNK = 4096
 
@@ -62,11 +64,16 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _parity(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Bitmap of ``size`` 64-bit words in which every hash has flipped one bit."""
+    flips = np.bincount((hashes % np.uint64(64 * size)).astype(np.int64), minlength=64 * size) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """Parity bitmap of the samples: each (position, value) flips one bit."""
     place = mix((np.arange(_SAMPLES, dtype=np.uint64) << np.uint64(32)) | samples.astype(np.uint64))
-    bits = np.bincount((place % np.uint64(_BITS)).astype(np.int64), minlength=_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    return _parity(place, SKETCH_WORDS)
 
 
 def most_differing_bits(similarity: float) -> int:
@@ -103,10 +110,12 @@ def _shingle_sets(words: int):
     return run
 
 
-def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _set_parities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Size and parity bitmap of each whole shingle set."""
     for batch in batches:
-        for doc_id, shingles in zip(batch["doc_id"], batch["shingles"]):
-            yield pd.DataFrame({"doc_id": doc_id, "shingle": np.frombuffer(shingles, np.int64)})
+        sets = [np.frombuffer(x, np.uint64) for x in batch["shingles"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "size": [len(x) for x in sets],
+                            "parity": [_parity(x, _PARITY_WORDS) for x in sets]})
 
 
 def _similar(percent: int):
@@ -121,9 +130,9 @@ def _similar(percent: int):
     return similar
 
 
-def _differing_bits():
-    return sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(1, SKETCH_WORDS)),
-               F.bit_count(F.col("a_sketch")[0].bitwiseXOR(F.col("b_sketch")[0])))
+def _differing_bits(sketch: str, size: int) -> Column:
+    """Population count of the XOR of both sides' bitmaps."""
+    return reduce(add, (F.bit_count(F.col(f"a_{sketch}")[i].bitwiseXOR(F.col(f"b_{sketch}")[i])) for i in range(size)))
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -160,7 +169,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     to_hub = (members.where("doc_id <> hub").select(F.col("doc_id").alias("b"), F.col("hub").alias("a")).distinct()
               .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("b_sketch")), "b")
               .join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("a_sketch")), "a")
-              .where(_differing_bits() <= limit).select("a", "b"))
+              .where(_differing_bits("sketch", SKETCH_WORDS) <= limit).select("a", "b"))
     groups = components(_confirm(to_hub, sets, percent))
 
     # Members outside their hub's component may still be linked with any other member.  The pairs most alike by
@@ -188,25 +197,21 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def _open_pairs(members: DataFrame, sketches: DataFrame, sets: DataFrame, bits: int, percent: int) -> DataFrame:
     """Pairs (a, b) of bucket members in different components that may be similar enough.
 
-    A shingle that no other member has cannot be shared, so the number of
-    such shingles bounds the similarity: copies edited too much in places of
-    their own drop out here, however large their bucket.
+    Two parity bitmaps of whole sets differ in at most as many bits as the
+    sets have shingles apart, so this bound never loses a link, and for all
+    but very long texts it leaves hardly any pair below the similarity.
     """
-    documents = members.select("doc_id").distinct()
-    own_sets = stored(sets.join(documents, "doc_id", "left_semi"))
-    alone = (own_sets.mapInPandas(_shingle_rows, "doc_id long, shingle long").groupBy("shingle")
-             .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-             .groupBy("doc_id").agg(F.count("*").alias("alone")))
-    known = stored(own_sets.select("doc_id", (F.octet_length("shingles") / 8).cast("long").alias("size"))
-                   .join(alone, "doc_id", "left").join(sketches, "doc_id").na.fill(0, ["alone"]))
+    known = stored(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+                   .mapInPandas(_set_parities, "doc_id long, size long, parity array<long>").join(sketches, "doc_id"))
     placed = members.join(known, "doc_id")
     side = lambda p: placed.select("bucket", F.col("doc_id").alias(p), *(
-        F.col(c).alias(f"{p}_{c}") for c in ("component", "sketch", "hub", "size", "alone")))
+        F.col(c).alias(f"{p}_{c}") for c in ("component", "sketch", "hub", "size", "parity")))
     return (side("a").join(side("b"), "bucket")
             .where("a < b and a_component <> b_component and a <> a_hub")
-            .where(f"100 * (a_size - a_alone) >= {percent} * (b_size + a_alone)")
-            .where(f"100 * (b_size - b_alone) >= {percent} * (a_size + b_alone)")
-            .where(_differing_bits() <= bits).select("a", "b").distinct())
+            .where(_differing_bits("sketch", SKETCH_WORDS) <= bits)
+            .where((100 + percent) * _differing_bits("parity", _PARITY_WORDS)
+                   <= (100 - percent) * (F.col("a_size") + F.col("b_size")))
+            .select("a", "b").distinct())
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -20,7 +20,7 @@ from marquee.llm.benchmark_leaks import plain_words
 from marquee.llm.labelled import labelled_rows
 
 _FEATURES = 1 << 18
-_PREFIXES = (4, 5, 6)
+_PREFIXES = (5, 6)
 _PER_WORD = 1 + len(_PREFIXES)
 _CACHED_WORDS = 100_000
 
@@ -84,6 +84,7 @@ def fit_grades(places: list[np.ndarray], values: list[np.ndarray], grade: np.nda
     use = [known[p] for p in places]
     doc = np.repeat(np.arange(n), [np.count_nonzero(u) for u in use])
     kept, column = np.unique(np.concatenate([p[u] for p, u in zip(places, use)]), return_inverse=True)
+    column = column.astype(np.int32)
     value = np.concatenate([v[u] for v, u in zip(values, use)]).astype(float)
     largest = np.sqrt(np.bincount(column, value ** 2, len(kept)) / n) + 1e-9
     value = value / largest[column]
@@ -131,7 +132,7 @@ def severity_grades(places: list[np.ndarray], values: list[np.ndarray], toxic: n
 
 
 def grade_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",
-                   text_col: str = "text", most_labelled: int = 6000, threshold: float = 0.25) -> DataFrame:
+                   text_col: str = "text", most_labelled: int = 4000, threshold: float = 0.25) -> DataFrame:
     """Grade every document: ``doc_id``, ``severity`` (expected grade), ``grade`` and ``toxic``.
 
     ``labels`` holds grades from 0 (harmless) upwards for some ids; where
@@ -155,6 +156,7 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", l
     rows = rows.sort_values([id_col, "label"], ignore_index=True)
     places, amounts = ([np.asarray(x, kind) for x in rows[c]] for c, kind in (("places", np.int32), ("amounts", np.float32)))
     grade = rows["label"].to_numpy(np.int64)
+    del rows
     if grade.max() == 1:
         grade = severity_grades(places, amounts, grade)
     model = fit_grades(places, amounts, grade)
