@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 # Whole-field values that mean "no value" in the dumps.
 MISSING_MARKERS = ("", "\\N")
 
-INT_PATTERN = "^[+-]?[0-9]+$"
-DECIMAL_PATTERN = "^[0-9]+([.][0-9]+)?$"
+# \z, unlike $, does not match before a line break at the end.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[0-9]+([.][0-9]+)?\z"
 
 
 def quote(name: str) -> str:
@@ -39,9 +40,9 @@ def valid_sql(name: str, kind: str) -> str:
     """SQL: true when the present field parses as ``kind``; NULL when missing."""
     text = f"trim({missing_sql(name)})"
     if kind == "int":
-        return f"({text} RLIKE '{INT_PATTERN}' AND try_cast({text} AS INT) IS NOT NULL)"
+        return f"({text} RLIKE {_literal(INT_PATTERN)} AND try_cast({text} AS INT) IS NOT NULL)"
     if kind == "decimal":
-        return f"({text} RLIKE '{DECIMAL_PATTERN}' AND try_cast({text} AS DOUBLE) IS NOT NULL)"
+        return f"({text} RLIKE {_literal(DECIMAL_PATTERN)} AND try_cast({text} AS DOUBLE) IS NOT NULL)"
     return "TRUE"
 
 
@@ -61,6 +62,12 @@ def parse_sql(name: str, kind: str) -> str:
     return missing_sql(name)
 
 
+def cast_sql(name: str, kind: str) -> str:
+    """SQL: the typed value of a field already known to be missing or valid."""
+    kinds = {"int": "INT", "decimal": "DOUBLE"}
+    return f"try_cast(trim({missing_sql(name)}) AS {kinds[kind]})" if kind in kinds else missing_sql(name)
+
+
 def is_missing(col: Column, markers=MISSING_MARKERS) -> Column:
     return col.isNull() | col.isin(*markers)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.cleaning import MISSING_MARKERS, invalid_sql, missing_to_null, parse_sql, quote
+from marquee.functions.cleaning import MISSING_MARKERS, invalid_sql, missing_to_null, cast_sql, quote
 
 _SQL_TYPES = {"int": "INT", "decimal": "DOUBLE", "text": "STRING"}
 
@@ -64,7 +64,7 @@ def type_columns(df: DataFrame, layout: Sequence[tuple[str, str]],
     rename = dict(rename or {})
     flagged = df.selectExpr("*", f"{first_invalid_sql(layout)} AS _invalid_column")
     typed = (flagged.filter("_invalid_column IS NULL")
-             .selectExpr(*[f"CAST({parse_sql(name, kind)} AS {_SQL_TYPES[kind]}) AS {quote(rename.get(name, name))}"
+             .selectExpr(*[f"CAST({cast_sql(name, kind)} AS {_SQL_TYPES[kind]}) AS {quote(rename.get(name, name))}"
                            for name, kind in layout]))
     quarantine = (flagged.filter("_invalid_column IS NOT NULL")
                   .withColumnRenamed("_invalid_column", "invalid_column"))

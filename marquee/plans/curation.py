@@ -51,13 +51,7 @@ def ranked_top_voted(ratings: DataFrame, k: int = film.TOP_VOTED) -> DataFrame:
 
 
 def kept_ratings(ratings: DataFrame, k: int = film.TOP_VOTED) -> DataFrame:
-    """The ``k`` most-voted ratings, unranked.
-
-    When there are no more than ``k`` ratings all are kept, which one count
-    establishes without sorting; otherwise the distributed ranking decides.
-    """
-    if ratings.count() <= k:
-        return ratings
+    """The ``k`` most-voted ratings, unranked."""
     return ranked_top_voted(ratings, k).drop("vote_rank")
 
 

@@ -27,15 +27,11 @@ def profile_columns(raw: DataFrame, table_name: str, layout) -> DataFrame:
     counts = totals.select(F.lit(table_name).alias("table_name"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col("rows"), F.col(f"m_{c}").alias("missing"),
                  F.col(f"i_{c}").alias("invalid")) for c in names])).alias("s")).select("table_name", "s.*")
-    # Long values are counted through a 16-byte fingerprint, so long texts are not shuffled;
-    # a leading byte keeps short values and fingerprints apart.
-    value = F.col("value")
-    compact = F.when(F.octet_length(value) > 32, F.concat(F.lit(b"\x01"), text_fingerprint("value"))) \
-        .otherwise(F.concat(F.lit(b"\x00"), F.encode(value, "UTF-8")))
+    # Values are counted through a 16-byte fingerprint, so long texts are not shuffled.
     values = (raw.select(*[missing_to_null(F.col(c)).alias(c) for c in names])
               .unpivot([], names, "column_name", "value")
-              .filter(value.isNotNull())
-              .select("column_name", compact.alias("value"))
+              .filter("value IS NOT NULL")
+              .select("column_name", text_fingerprint("value").alias("value"))
               .distinct()
               .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
     out = counts.join(values, "column_name", "left")

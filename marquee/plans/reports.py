@@ -266,12 +266,13 @@ def orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     # Distinct raw rows, with the long text columns compared through a fingerprint.
     credits = raw.select("tconst", "ordering", "nconst", "category",
                          text_fingerprint("job", "characters").alias("_texts")).distinct()
-    titles = dumps.raw("title_basics").select("tconst").distinct().withColumn("_t", F.lit(True))
-    persons = dumps.raw("name_basics").select("nconst").distinct().withColumn("_p", F.lit(True))
-    out = credits.join(titles, "tconst", "left").join(persons, "nconst", "left")
-    out = out.select("tconst", "ordering", "nconst", "category",
-                     F.col("_t").isNull().alias("missing_title"), F.col("_p").isNull().alias("missing_person"))
-    return out.filter(F.col("missing_title") | F.col("missing_person"))
+    titles = dumps.raw("title_basics").select("tconst", F.lit(True).alias("_t"))
+    persons = dumps.raw("name_basics").select("nconst", F.lit(True).alias("_p"))
+    # Keys are not deduplicated before the joins, which would keep Spark from splitting a hot person's credits;
+    # a repeated key only repeats orphans, and those few are made distinct afterwards.
+    out = credits.join(titles, "tconst", "left").join(persons, "nconst", "left").filter("_t IS NULL OR _p IS NULL")
+    return out.distinct().select("tconst", "ordering", "nconst", "category", F.col("_t").isNull().alias("missing_title"),
+                                 F.col("_p").isNull().alias("missing_person"))
 
 
 ORPHAN_CREDITS_SQL = """

@@ -8,19 +8,15 @@ scores every trial, blocks 1 to 3 train one model each.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import film
-from marquee.functions.boosting import fit_boosted, predict_boosted
 from marquee.operators.cleaning import distinct_rows
 from marquee.operators.model import feature_label_split, fit_regressor, load_model, predict, save_model
 from marquee.operators.aggregates import mean_trial_score
 from marquee.operators.splits import holdout_blocks
 from marquee.operators.tuning import best_params, grid_rows, grid_search, refit_best
-from marquee.operators.tuning import grouped_search as run_grouped_search
 from marquee.plans.dataset import (COMPLETE_DATASET_ROWS_SQL, TEST_KEY_SQL, read_dataset, split_rows)
 from marquee.session import job_dir, reliable_checkpoint
 from marquee.sources.store import materialize, read_table, table_exists
@@ -29,7 +25,6 @@ ROUNDS = 100
 DEFAULT_PARAMS = {"eta": 0.3, "gamma": 0, "max_depth": 6}
 PARALLELISM_CONF = "spark.marquee.search.parallelism"
 LEARNER_CONF = "spark.marquee.learner"
-GROUPED_MAX_ROWS_CONF = "spark.marquee.groupedSearch.maxRows"
 
 
 def features_of(df: DataFrame) -> list[str]:
@@ -135,25 +130,6 @@ def best_parameter_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("param_id", "eta", "gamma", "max_depth", "mean_mae")
 
 
-def _fit_and_score(pdf: pd.DataFrame, params) -> float:
-    features = [c for c in pdf.columns if c not in (film.KEY, film.LABEL, "block")]
-    train = pdf[pdf["block"] != 0]
-    test = pdf[pdf["block"] == 0]
-    if len(train) == 0 or len(test) == 0:
-        return float("nan")
-    model = fit_boosted(train[features].to_numpy(float), train[film.LABEL].to_numpy(float),
-                        float(params["eta"]), float(params["gamma"]), int(params["max_depth"]), ROUNDS)
-    pred = predict_boosted(model, test[features].to_numpy(float))
-    return float(np.mean(np.abs(pred - test[film.LABEL].to_numpy(float))))
-
-
-def grouped_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid search with one full copy of the search rows per parameter set, trained inside its group."""
-    rows = reliable_checkpoint(search_blocks_of(spark, data_dir))
-    limit = int(spark.conf.get(GROUPED_MAX_ROWS_CONF, "500000"))
-    return run_grouped_search(rows, _grid(), _fit_and_score, limit)
-
-
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return job_dir(spark, "models", data_dir) + f"/{name}"
 

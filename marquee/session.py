@@ -8,18 +8,17 @@ under the checkpoint directory.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import __version__
-
 OUTPUT_DIR_CONF = "spark.marquee.outputDir"
 BROADCAST_LIMIT_CONF = "spark.marquee.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+#: Raised by hand when stream checkpoints, cursors or stored results of earlier code can no longer be read.
+STATE_FORMAT = 2
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -41,7 +40,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for the stored tables, models and stream sinks of the ready-made jobs, per library version."""
+    """Root folder for the stored tables, models and stream sinks of the ready-made jobs, per format of that state."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         root = configured.rstrip("/")
@@ -49,26 +48,13 @@ def output_root(spark: SparkSession) -> str:
         # The configured folder, not the per-application subfolder, so later sessions find earlier outputs.
         base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
         root = base.rstrip("/") + "/marquee-output"
-    # Stream checkpoints and stored search results are only valid for the code that wrote them.
-    return f"{root}/v{__version__}-{code_fingerprint()}"
-
-
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Short hash of the package's source files."""
-    digest = hashlib.sha1()
-    root = os.path.dirname(os.path.abspath(__file__))
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(name.encode() + fh.read())
-    return digest.hexdigest()[:8]
+    return f"{root}/format-{STATE_FORMAT}"
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable folder for one job over one input folder, so reruns replace or resume."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    local = "://" not in data_dir and not data_dir.startswith("file:")
+    tag = hashlib.sha1((os.path.abspath(data_dir) if local else data_dir.rstrip("/")).encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{tag}"
 
 

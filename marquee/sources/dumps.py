@@ -34,13 +34,16 @@ def read_dump(spark: SparkSession, path: str, layout: Sequence[tuple[str, str]],
 class FilmDumps:
     """The four raw dumps of one folder, with their typed forms.
 
+    ``fmt`` is ``parquet`` or ``tsv``; by default the session's
+    ``spark.marquee.dumpFormat`` decides, which ready-made jobs follow.
+
     Typed frames are lazy; nothing is read until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.fmt = fmt
+        self.fmt = fmt or spark.conf.get("spark.marquee.dumpFormat", "parquet")
         self._raw: dict[str, DataFrame] = {}
         self._typed: dict[str, Typed] = {}
 

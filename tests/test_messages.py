@@ -215,3 +215,17 @@ def test_file_topics_read_by_folder_file_or_glob(spark, tmp_path):
     assert read_messages(spark, folder, stream=False).count() == n
     assert read_messages(spark, folder + "/*.parquet", stream=False).count() == n
     assert read_messages(spark, folder, stream=True).isStreaming
+
+
+@pytest.mark.parametrize("stream", [False, True])
+def test_only_the_given_topic_is_read(spark, tmp_path, stream):
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "actor_messages.parquet"))
+    pq.write_table(table, tmp_path / "actor_messages.parquet")
+    pq.write_table(table, tmp_path / "actor_messages_backup.parquet")
+    rows = read_messages(spark, f"{tmp_path}/actor_messages.parquet", stream=stream)
+    if stream:
+        query = (rows.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/checkpoint")
+                 .trigger(availableNow=True).start(f"{tmp_path}/out"))
+        query.awaitTermination()
+        rows = spark.read.parquet(f"{tmp_path}/out")
+    assert rows.count() == table.num_rows

@@ -14,7 +14,7 @@ LAYOUT = (("k", "text"), ("n", "int"), ("d", "decimal"))
 
 number_text = st.one_of(
     st.none(), st.just(""), st.just("\\N"), st.just("\\N "),
-    st.text(alphabet=" +-0123456789.x\t", max_size=12),
+    st.text(alphabet=" +-0123456789.x\t\n", max_size=12),
     st.integers(min_value=-2 ** 33, max_value=2 ** 33).map(str),
     st.integers(min_value=0, max_value=10 ** 6).map(lambda i: f"  {i / 10} "),
 )

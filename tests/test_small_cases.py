@@ -8,6 +8,9 @@ from marquee.functions.frames import frame_status, payload, schema_id
 from marquee.operators.ordering import global_row_number, keyset_page, slice_rows, top_k
 from marquee.operators.splits import holdout_blocks, key_bucket
 from marquee.operators.subset import cascade_subset
+from marquee import film
+from marquee.plans import reports
+from marquee.session import job_dir
 
 
 def test_keyset_pages(spark):
@@ -101,3 +104,26 @@ def test_text_fingerprint_separates_tuples(spark):
     df = spark.createDataFrame(rows, "job string, characters string")
     prints = [bytes(r[0]) for r in df.select(text_fingerprint("job", "characters")).collect()]
     assert len(set(prints[:8])) == 8 and prints[0] == prints[8]
+
+
+def test_output_folders_keep_remote_paths(spark, tmp_path, monkeypatch):
+    before = job_dir(spark, "job", "s3a://bucket/film")
+    monkeypatch.chdir(tmp_path)
+    assert job_dir(spark, "job", "s3a://bucket/film/") == before
+    assert job_dir(spark, "job", "film") != before
+
+
+def test_credits_of_a_repeated_person_key_stay_once(spark, tmp_path):
+    # Made-up dumps: one person row twice, one credit without a title, one without a person.
+    text = lambda rows, names: spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    tables = {"title_principals": [("t1", "1", "n1"), ("t2", "1", "n1"), ("t1", "2", "n2")],
+              "title_basics": [("t1",), ("t1",)], "name_basics": [("n1",), ("n1",)]}
+    for name, rows in tables.items():
+        columns = [c for c, _ in film.DUMPS[name]]
+        keys = {"title_principals": ["tconst", "ordering", "nconst"], "title_basics": ["tconst"],
+                "name_basics": ["nconst"]}[name]
+        full = [tuple(dict(zip(keys, r)).get(c, "1") for c in columns) for r in rows]
+        text(full, columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = reports.orphan_credits(spark, str(tmp_path)).collect()
+    assert sorted((r["tconst"], r["nconst"], r["missing_title"], r["missing_person"]) for r in found) == [
+        ("t1", "n2", False, True), ("t2", "n1", True, False)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pytest
 
 from conftest import data_dir
 from marquee import film
@@ -101,16 +100,5 @@ def test_search_and_refit(spark):
     assert best["param_id"] == min(r["param_id"] for r in sets if r["mean_mae"] == best["mean_mae"])
     refit = training.refit_best_model(spark, d).collect()[0]
     assert refit["param_id"] == best["param_id"] and refit["test_mae"] >= 0
-    grouped = training.grouped_search(spark, d).collect()
-    assert len(grouped) == 27
     backfill = training.backfill_predictions(spark, d).collect()
     assert len({r["nconst"] for r in backfill}) == len(backfill)
-
-
-def test_grouped_search_names_its_limit(spark):
-    spark.conf.set("spark.marquee.groupedSearch.maxRows", "5")
-    try:
-        with pytest.raises(ValueError, match="groupedSearch.maxRows"):
-            training.grouped_search(spark, data_dir("sf0.001"))
-    finally:
-        spark.conf.unset("spark.marquee.groupedSearch.maxRows")
