@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,7 @@ class BoostedModel:
     label: str
     params: dict
     tree_data: dict
+    _shipped: tuple | None = field(default=None, init=False, repr=False, compare=False)
 
     def to_json(self) -> str:
         return json.dumps({"features": self.features, "label": self.label, "params": self.params,
@@ -48,8 +49,15 @@ class BoostedModel:
         return cls(list(d["features"]), d["label"], dict(d["params"]), d["model"])
 
     def prediction(self, spark: SparkSession) -> Column:
-        """A column expression scoring the model's features in Arrow batches."""
-        shipped = spark.sparkContext.broadcast(self.tree_data)
+        """A column expression scoring the model's features in Arrow batches.
+
+        The trees are broadcast once per application, so a stream that scores
+        every micro-batch with one model does not pile up copies.
+        """
+        context = spark.sparkContext
+        if self._shipped is None or self._shipped[0] != context.applicationId:
+            self._shipped = (context.applicationId, context.broadcast(self.tree_data))
+        shipped = self._shipped[1]
 
         @F.pandas_udf(T.DoubleType())
         def score(batch: pd.DataFrame) -> pd.Series:

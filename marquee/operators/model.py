@@ -19,8 +19,10 @@ tree depth and ``rounds`` the number of trees.  Two learners are offered:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -109,12 +111,33 @@ def save_model(model, path: str, spark: SparkSession) -> None:
         model.write().overwrite().save(path)
 
 
-def load_model(spark: SparkSession, path: str):
-    """Load a model saved by :func:`save_model`, whichever learner fitted it."""
+def _holds_text(spark: SparkSession, folder: str) -> bool:
     try:
+        return not spark.read.text(folder).isEmpty()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+
+
+def load_model(spark: SparkSession, path: str):
+    """Load a model saved by :func:`save_model`, whichever learner fitted it.
+
+    Raises ``FileNotFoundError`` when there is no model at ``path``; other
+    failures, such as denied access, keep their own error.
+    """
+    if _holds_text(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
-    except Exception:
+    if _holds_text(spark, path):
         return BoostedModel.load(spark, path)
+    raise FileNotFoundError(f"no model at {path}")
+
+
+def model_version(model) -> str:
+    """A name for one fitted model, the same before saving and after loading."""
+    if isinstance(model, BoostedModel):
+        return hashlib.sha1(model.to_json().encode()).hexdigest()[:12]
+    return model.uid
 
 
 def mean_absolute_error(df: DataFrame, label: str, prediction: str = PREDICTION,

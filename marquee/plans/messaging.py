@@ -15,12 +15,13 @@ from pyspark.sql import types as T
 from marquee import film
 from marquee.functions.avro import avro_schema_json
 from marquee.operators.cleaning import distinct_rows, fill_defaults
+from marquee.operators.model import model_version
 from marquee.operators.splits import key_bucket
 from marquee.plans.dataset import load_feature_dataset, read_dataset
-from marquee.plans.training import best_model, model_path, run_search, refit_best_model
+from marquee.plans.training import best_model, search_results
 from marquee.session import job_dir
 from marquee.sources.messages import read_messages
-from marquee.sources.store import read_table
+from marquee.sources.store import read_table, table_exists
 from marquee.streaming.decode import STATUS, decode_records, encode_records, strip_frame
 from marquee.streaming.jobs import (dedup_query, hourly_counts_query, hourly_totals, quarantine_query,
                                     read_batches, scoring_query)
@@ -119,8 +120,14 @@ PREDICTION_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()),
                                   T.StructField("prediction", T.DoubleType())])
 
 
+def scoring_dir(spark: SparkSession, data_dir: str, model, job: str) -> str:
+    """Folder of one model's scoring stream: a new model scores the topic anew instead of adding to old scores."""
+    return f"{job_dir(spark, job, data_dir)}/model-{model_version(model)}"
+
+
 def score_stream(spark: SparkSession, data_dir: str, model, job: str) -> DataFrame:
-    base = job_dir(spark, job, data_dir)
+    """Score the topic with ``model``, resuming where its own stream stopped; returns all its predictions."""
+    base = scoring_dir(spark, data_dir, model, job)
     scoring_query(messages(spark, data_dir, stream=True), AVRO_SCHEMA, model, film.KEY, f"{base}/predictions",
                   f"{base}/quarantine", f"{base}/checkpoint", film.SCHEMA_ID).awaitTermination()
     return read_batches(spark, f"{base}/predictions", PREDICTION_SCHEMA).select(
@@ -136,8 +143,9 @@ def score_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs (or resumes) the scoring stream, then reads its quarantine sink.
     """
-    score_actor_stream(spark, data_dir)
-    quarantined = read_batches(spark, job_dir(spark, "score_actor_stream", data_dir) + "/quarantine",
+    model = best_model(spark, data_dir)
+    score_stream(spark, data_dir, model, "score_actor_stream")
+    quarantined = read_batches(spark, scoring_dir(spark, data_dir, model, "score_actor_stream") + "/quarantine",
                                QUARANTINE_SCHEMA)
     day = F.window("timestamp", "1 day")["start"].alias("day_start")
     return quarantined.groupBy(day, STATUS).agg(F.count(F.lit(1)).alias("messages"))
@@ -151,15 +159,10 @@ def score_actor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_predictor_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: store the feature table, search, refit and save the model, score the stream.
 
-    A rerun that finds the saved model skips the search and the refit and
-    resumes scoring from its checkpoint.
+    Each step runs only when its stored result is missing, whichever job
+    stored it, and scoring resumes from the model's checkpoint.
     """
-    from marquee.operators.model import load_model
-    try:
-        model = load_model(spark, model_path(spark, data_dir, "best"))
-    except Exception:
+    if not table_exists(spark, job_dir(spark, "load_feature_dataset", data_dir)):
         load_feature_dataset(spark, data_dir)
-        run_search(spark, data_dir)
-        refit_best_model(spark, data_dir).collect()
-        model = load_model(spark, model_path(spark, data_dir, "best"))
-    return score_stream(spark, data_dir, model, "rating_predictor_run")
+    search_results(spark, data_dir)
+    return score_stream(spark, data_dir, best_model(spark, data_dir), "rating_predictor_run")

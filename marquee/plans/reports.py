@@ -64,7 +64,7 @@ def decade_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per release decade and genre."""
     pairs = _title_genres(FilmDumps(spark, data_dir)).filter(F.col("startYear").isNotNull())
     decade = (F.floor(F.col("startYear") / 10) * 10).cast("int")
-    return pairs.groupBy(decade.alias("decade"), "genre").agg(F.countDistinct("tconst").alias("titles"))
+    return pairs.groupBy(decade.alias("decade"), "genre").agg(F.count("tconst").alias("titles"))
 
 
 DECADE_GENRE_COUNTS_SQL = with_typed("""
@@ -333,14 +333,15 @@ FROM genre_pairs a JOIN genre_pairs b ON a.tconst = b.tconst AND a.genre < b.gen
 def top_titles_per_genre(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most-voted titles in each genre, ties by key."""
     dumps = FilmDumps(spark, data_dir)
-    titles = title_attributes(dumps.titles).select("tconst", GENRE_LIST).join(
-        dumps.titles.select("tconst", "primaryTitle"), "tconst")
-    rated = (titles.join(dumps.ratings.select("tconst", "numVotes"), "tconst")
+    rated = (title_attributes(dumps.titles).select("tconst", GENRE_LIST)
+             .join(dumps.ratings.select("tconst", "numVotes"), "tconst")
              .filter(F.col("numVotes").isNotNull())
-             .select("tconst", "primaryTitle", "numVotes", F.explode(GENRE_LIST).alias("genre")))
+             .select("tconst", "numVotes", F.explode(GENRE_LIST).alias("genre")))
     w = Window.partitionBy("genre").orderBy(F.col("numVotes").desc(), F.col("tconst"))
     ranked = rated.withColumn("vote_rank", F.row_number().over(w)).filter(F.col("vote_rank") <= k)
-    return ranked.select("genre", F.col("vote_rank").cast("int"), "tconst", "primaryTitle", "numVotes")
+    # Names join the few winners, so the ranking carries keys and votes only.
+    named = ranked.join(dumps.titles.select("tconst", "primaryTitle"), "tconst")
+    return named.select("genre", F.col("vote_rank").cast("int"), "tconst", "primaryTitle", "numVotes")
 
 
 TOP_TITLES_PER_GENRE_SQL = with_typed("""

@@ -147,7 +147,7 @@ def default_model(spark: SparkSession, data_dir: str):
     """The default-settings model saved for this input, fitting it when there is none."""
     try:
         return load_model(spark, model_path(spark, data_dir, "default"))
-    except Exception:
+    except FileNotFoundError:
         return fit_default_model(spark, data_dir)[0]
 
 
@@ -220,7 +220,7 @@ def best_model(spark: SparkSession, data_dir: str):
     path = model_path(spark, data_dir, "best")
     try:
         return load_model(spark, path)
-    except Exception:
+    except FileNotFoundError:
         refit_best_model(spark, data_dir).collect()
         return load_model(spark, path)
 

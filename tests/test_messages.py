@@ -157,6 +157,32 @@ def test_stream_scores_equal_batch_scores(spark):
 
 
 
+def test_a_new_model_scores_the_topic_anew(spark):
+    from marquee.operators.boosted import BoostedModel
+    d = data_dir("sf0.001")
+    feature = next(c for c in film.FEATURE_COLUMNS if c not in (film.KEY, film.LABEL))
+    well_formed = sum(brute_status(r["value"]) == "ok" for r in topic_rows("sf0.001"))
+    for mean in (1.0, 2.0, 2.0):
+        model = BoostedModel([feature], film.LABEL, {}, {"base": mean, "trees": []})
+        scores = [r["prediction"] for r in messaging.score_stream(spark, d, model, "constant_models").collect()]
+        assert scores == [mean] * well_formed
+
+
+def test_the_whole_run_stores_every_step_once(spark):
+    from marquee.plans.training import best_model
+    from marquee.session import job_dir
+    from marquee.sources.store import current_folders
+    d = data_dir("sf0.001")
+    best_model(spark, d)  # a model saved by another job must not stand in for the stored tables
+    first = {(r["partition"], r["offset"]): r["prediction"] for r in messaging.rating_predictor_run(spark, d).collect()}
+    steps = [job_dir(spark, "load_feature_dataset", d), job_dir(spark, "parameter_search", d) + "/sets"]
+    stored = [current_folders(spark, s) for s in steps]
+    assert all(stored) and first
+    again = {(r["partition"], r["offset"]): r["prediction"] for r in messaging.rating_predictor_run(spark, d).collect()}
+    assert again == first
+    assert [current_folders(spark, s) for s in steps] == stored
+
+
 def test_scoring_restart_neither_loses_nor_repeats(spark, tmp_path):
     from marquee.plans.training import best_model
     from marquee.streaming.jobs import scoring_query

@@ -11,7 +11,7 @@ from conftest import data_dir
 from marquee import film
 from marquee.functions.boosting import fit_boosted, predict_boosted
 from marquee.operators.boosted import BoostedModel, fit_exact
-from marquee.operators.model import fit_regressor, load_model, predict, save_model
+from marquee.operators.model import fit_regressor, load_model, model_version, predict, save_model
 from marquee.operators.tuning import best_params, grid_rows
 from marquee.plans import training
 
@@ -59,13 +59,21 @@ def test_spark_fit_matches_local_fit_and_reloads(spark, tmp_path):
     assert isinstance(again, BoostedModel) and again.features == ["a", "b", "c"]
     got2 = {r["k"]: r["prediction"] for r in predict(again, df, ["k"]).collect()}
     assert got == got2
+    assert model_version(again) == model_version(model)
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, str(tmp_path / "nothing"))
 
 
-def test_mllib_learner_depth_one(spark):
+def test_mllib_learner_depth_one(spark, tmp_path):
     df = spark.createDataFrame([(0.0, 2.0), (0.0, 4.0), (1.0, 6.0), (1.0, 8.0)], "x double, y double")
     model = fit_regressor(df, "y", ["x"], eta=1.0, gamma=0, max_depth=1, rounds=1, learner="mllib")
     preds = sorted(r["prediction"] for r in predict(model, df).collect())
     assert np.allclose(preds, [3, 3, 7, 7])
+    path = str(tmp_path / "m")
+    save_model(model, path, spark)
+    again = load_model(spark, path)
+    assert model_version(again) == model_version(model)
+    assert sorted(r["prediction"] for r in predict(again, df).collect()) == preds
 
 
 def test_fit_fails_early_beyond_the_task_limit(spark):
