@@ -8,8 +8,11 @@ record:
 
 1. Runs whose anchor is unique in the collection hold no repeated string.
 2. Runs that agree on anchor and on all bytes they span are repeated whole.
-3. Only the remaining runs, at the edges of repeated passages, have their
-   strings hashed and counted one by one.
+3. The remaining runs lie at the edges of repeated passages.  Each is cut into
+   a few parts by where the anchor stands in the string.  All strings of a part
+   hold the same stretch of bytes, its core, so a part whose core is found in
+   no other run holds no repeated string.
+4. Only the strings of the parts left are hashed and counted one by one.
 
 Every step is a count by hash with partial aggregation, so a passage found in
 a third of all documents is as cheap as a rare one, and no two documents are
@@ -32,6 +35,8 @@ from marquee.llm.words import mix
 
 _SEGMENT = 1 << 19
 _RESULT = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+_PARTS = 4
+_CORES = [f"core{i}" for i in range(_PARTS)]
 _BASE = 0x5851F42D4C957F2D
 _PLACE_BITS = np.uint64(24)
 _PLACE = np.uint64((1 << 24) - 1)
@@ -74,9 +79,35 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:n], forward[width - 1:width - 1 + n])
 
 
-def anchor_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start, anchor hash and content hash of each run of strings that share an anchor."""
-    gram = max(1, length // 3)
+def _gram(length: int) -> int:
+    return max(1, length // 3)
+
+
+def _part_width(length: int) -> int:
+    """Number of places of the anchor in the string that one part of a run takes in."""
+    return -(-(length - _gram(length) + 1) // _PARTS)
+
+
+def _core_hashes(roll: _Rolling, first: np.ndarray, last: np.ndarray, anchor: np.ndarray,
+                 length: int) -> list[np.ndarray]:
+    """Per part, the hash of the bytes that all its strings hold, for every run; 0 where a run has no such string."""
+    width, found = _part_width(length), []
+    for low in range(0, _PARTS * width, width):
+        high = min(low + width - 1, length - _gram(length))
+        present = (anchor - last <= high) & (anchor - first >= low)
+        core = mix(roll(np.where(present, anchor - low, 0), np.where(present, anchor - high + length, 0)))
+        found.append(np.where(present, (core >> np.uint64(32)).astype(np.uint32) | np.uint32(1), 0)
+                     .astype(np.uint32).view(np.int32))
+    return found
+
+
+def anchor_runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """Each run of strings that share an anchor.
+
+    First and last start, place of the anchor after the first start, anchor
+    hash, content hash and the core hash of each part.
+    """
+    gram = _gram(length)
     data = np.frombuffer(text, np.uint8)
     parts = []
     for low in range(0, len(data) - length + 1, _SEGMENT):
@@ -91,9 +122,10 @@ def anchor_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
         anchor = place[first].astype(np.int64)
         shape = ((anchor - first).astype(np.uint64) << np.uint64(32)) | (last - first).astype(np.uint64)
         content = mix(roll(first, last + length) ^ mix(shape))
-        parts.append((first + low, last + low, keys[anchor].view(np.int64), content.view(np.int64)))
+        parts.append((first + low, last + low, (anchor - first).astype(np.int32), keys[anchor].view(np.int64),
+                      content.view(np.int64), *_core_hashes(roll, first, last, anchor, length)))
     if not parts:
-        return tuple(np.empty(0, np.int64) for _ in range(4))
+        return tuple(np.empty(0, np.int64) for _ in range(5 + _PARTS))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
@@ -127,10 +159,10 @@ def _scan(length: int):
         for batch in batches:
             rows = []
             for row_key, text in zip(batch["row_key"], batch["text"]):
-                first, last, anchor, content = anchor_runs(text or b"", length)
+                first, last, *others = anchor_runs(text or b"", length)
                 if len(first):
-                    rows.append((row_key, _pack(first, last), anchor, content))
-            yield pd.DataFrame(rows, columns=["row_key", "span", "anchor", "content"])
+                    rows.append((row_key, _pack(first, last), *others))
+            yield pd.DataFrame(rows, columns=["row_key", "span", "place", "anchor", "content", *_CORES])
     return run
 
 
@@ -163,6 +195,18 @@ def _remove(length: int, with_text: bool):
     return run
 
 
+def _shared_parts(kinds: DataFrame, length: int) -> DataFrame:
+    """Spans of the parts of runs whose core another run with the same anchor holds too."""
+    parts = kinds.select("anchor", (F.col("n") == 1).alias("single"), "first.row_key", "first.span", "first.place",
+                         F.posexplode(F.array(*(f"first.{c}" for c in _CORES))).alias("part", "core")).where("core <> 0")
+    found_twice = parts.groupBy("anchor", "part", "core").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    first, last = F.shiftright("span", 32), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF))
+    nearest = first + F.col("place") - F.col("part") * _part_width(length)
+    return parts.join(found_twice, ["anchor", "part", "core"], "left_semi").select(
+        "row_key", "single", (F.shiftleft(F.greatest(first, nearest - _part_width(length) + 1), 32)
+                              + F.least(last, nearest)).alias("span"))
+
+
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
                             with_text: bool = False) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts anywhere else in ``docs``.
@@ -178,8 +222,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     source = source.withColumn("row_key", F.xxhash64("doc_id", "text"))
     scanned = stored(source.mapInPandas(_scan(length), (
-        "row_key long, span array<long>, anchor array<long>, content array<long>")))
-    runs = scanned.select("row_key", F.inline(F.arrays_zip("span", "anchor", "content")))
+        "row_key long, span array<long>, place array<int>, anchor array<long>, content array<long>"
+        + "".join(f", {c} array<int>" for c in _CORES))))
+    runs = scanned.select("row_key", F.inline(F.arrays_zip("span", "place", "anchor", "content", *_CORES)))
 
     shared = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
                                          F.max("content").alias("high"))
@@ -187,10 +232,10 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     shared_runs = stored(runs.join(shared, "anchor"))
     # Runs alike in content count once; the first of each kind stands for all of them.
     kinds = stored(shared_runs.where("not alike").groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("row_key", "span")).alias("first")))
+        F.count("*").alias("n"), F.min(F.struct("row_key", "span", "place", *_CORES)).alias("first")))
     repeated = shared_runs.join(kinds.where("n = 1").select("anchor", "content"), ["anchor", "content"], "left_anti")
 
-    edges = kinds.select("first.row_key", "first.span", (F.col("n") == 1).alias("single")).groupBy("row_key").agg(
+    edges = _shared_parts(kinds, length).groupBy("row_key").agg(
         F.collect_list(F.struct("span", "single")).alias("edge"))
     strings = stored(source.join(edges, "row_key")
                      .select("row_key", "text", F.col("edge.span").alias("spans"), F.col("edge.single").alias("single"))
