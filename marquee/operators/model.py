@@ -7,7 +7,8 @@ tree depth and ``rounds`` the number of trees.  Two learners are offered:
 ``exact`` (default)
     Exact greedy splits with an L2 penalty of 1 on leaf weights, starting from
     the label mean (:mod:`marquee.operators.boosted`).  Each fit runs in one
-    task, so its rows are capped; scoring is distributed.
+    task, on a sample where the table is larger than a task holds; scoring is
+    distributed.
 ``mllib``
     MLlib's ``GBTRegressor``, every fit a distributed job, for training tables
     too large for one task.  ``minInfoGain`` is a variance reduction per row of

@@ -10,7 +10,7 @@ from marquee.operators.ordering import top_k
 from marquee.operators.subset import cascade_subset, restrict_to_keys
 from marquee.plans.sqltext import (TYPED_CREDITS, TYPED_PERSONS, TYPED_RATINGS, TYPED_TITLES, row_ok,
                                    with_typed)
-from marquee.session import bounded_broadcast, job_dir
+from marquee.session import job_dir
 from marquee.sources.dumps import FilmDumps
 from marquee.sources.store import materialize
 
@@ -69,8 +69,7 @@ FROM kept_ratings
 
 
 def _kept_keys(dumps: FilmDumps, k: int = film.TOP_VOTED) -> DataFrame:
-    # At most k keys by construction, so the broadcast size is bounded.
-    return bounded_broadcast(kept_ratings(dumps.ratings, k).select("tconst"), k, 48)
+    return kept_ratings(dumps.ratings, k).select("tconst")
 
 
 def restrict_titles_to_top_voted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +107,7 @@ def curate(dumps: FilmDumps, out_dir: str, k: int = film.TOP_VOTED) -> dict[str,
     curated credit.  Returns the stored tables read back.
     """
     ratings = materialize(kept_ratings(dumps.ratings, k), f"{out_dir}/ratings")
-    keys = bounded_broadcast(ratings.select("tconst"), k, 48)
+    keys = ratings.select("tconst")
     titles = materialize(restrict_to_keys(dumps.titles, keys, "tconst"), f"{out_dir}/titles")
     credits = materialize(restrict_to_keys(dumps.credits, keys, "tconst").distinct(), f"{out_dir}/credits")
     persons = materialize(restrict_to_keys(dumps.persons, credits.select("nconst").distinct(), "nconst"),

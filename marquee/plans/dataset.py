@@ -18,9 +18,13 @@ DATASET = "person_dataset"
 SHARE_PREFIXES = ("title_type_", "role_category_", "genre_")
 
 
+def dataset_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/{DATASET}.parquet"
+
+
 def read_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered feature table, checked against the declared 58-column schema."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{DATASET}.parquet")
+    df = spark.read.parquet(dataset_path(data_dir))
     check_schema(df, film.FEATURE_SCHEMA)
     return df
 

@@ -20,7 +20,7 @@ from marquee.operators.subset import restrict_to_keys
 from marquee.operators.unnest import tag_array, unnest_tags
 from marquee.plans.curation import kept_ratings
 from marquee.plans.sqltext import with_typed
-from marquee.session import bounded_broadcast, job_dir
+from marquee.session import job_dir
 from marquee.sources.dumps import FilmDumps
 from marquee.sources.store import materialize, read_table, write_table
 from marquee.sources.tsv import write_tsv
@@ -133,10 +133,7 @@ def build_person_features(dumps: FilmDumps, k: int = film.TOP_VOTED) -> DataFram
     kept credits; the other families over those with a title row.
     """
     ratings = kept_ratings(dumps.ratings, k).select("tconst", "averageRating", "numVotes")
-    # Kept ratings and titles hold at most k rows by construction.
-    ratings = bounded_broadcast(ratings, k, 64)
-    titles = bounded_broadcast(
-        restrict_to_keys(title_attributes(dumps.titles), ratings.select("tconst"), "tconst"), k, 256)
+    titles = restrict_to_keys(title_attributes(dumps.titles), ratings.select("tconst"), "tconst")
     kept = restrict_to_keys(dumps.credits, ratings.select("tconst"), "tconst")
     credits = kept.select("tconst", "ordering", "nconst", "category",
                           text_fingerprint("job", "characters").alias("_texts")).distinct()

@@ -23,7 +23,7 @@ from marquee.session import job_dir
 from marquee.sources.messages import read_messages
 from marquee.sources.store import read_table, table_exists
 from marquee.streaming.decode import STATUS, decode_records, encode_records, strip_frame
-from marquee.streaming.jobs import (dedup_query, hourly_counts_query, hourly_totals, quarantine_query,
+from marquee.streaming.jobs import (dedup_query, deduplicated, hourly_counts_query, hourly_totals, quarantine_query,
                                     read_batches, scoring_query)
 from marquee.streaming.publish import publish_pages, publish_table
 
@@ -74,12 +74,14 @@ def resume_publish_from_cursor(spark: SparkSession, data_dir: str, page_size: in
                                stop_after: int | None = 1) -> DataFrame:
     """Incremental publish in key order from a stored cursor, stopped after ``stop_after`` pages and resumed.
 
-    Returns every message the two runs wrote.
+    Returns every message the two runs wrote, none when there is nothing to publish.
     """
     base = job_dir(spark, "resume_publish_from_cursor", data_dir)
     rows = held_out_rows(spark, data_dir)
     publish_pages(rows, film.KEY, to_messages, f"{base}/messages", f"{base}/cursor", page_size, stop_after)
     publish_pages(rows, film.KEY, to_messages, f"{base}/messages", f"{base}/cursor", page_size)
+    if not table_exists(spark, f"{base}/messages"):
+        return to_messages(rows.limit(0))
     return read_table(spark, f"{base}/messages")
 
 
@@ -101,8 +103,7 @@ def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming: the first copy of each message (same key, value and timestamp), late copies dropped."""
     sink, checkpoint = _paths(spark, "dedup_redelivered_messages", data_dir)
     dedup_query(messages(spark, data_dir, stream=True), sink, checkpoint).awaitTermination()
-    schema = "partition int, offset bigint, key binary, value binary, timestamp timestamp"
-    return read_batches(spark, sink, schema)
+    return deduplicated(spark, sink)
 
 
 def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -290,8 +290,11 @@ def repeated_credit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw credit rows delivered more than once, with their number of copies."""
     raw = FilmDumps(spark, data_dir).raw("title_principals")
     cols = list(raw.columns)
-    return (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1).select(*cols, "copies"))
+    # Rows meet by fingerprint first, so only the text of repeated rows is shuffled.
+    marked = raw.withColumn("_row", text_fingerprint(*cols))
+    repeated = marked.groupBy("_row").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return (marked.join(repeated.select("_row"), "_row", "left_semi")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")))
 
 
 REPEATED_CREDIT_ROWS_SQL = """

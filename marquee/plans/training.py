@@ -17,8 +17,8 @@ from marquee.operators.model import feature_label_split, fit_regressor, load_mod
 from marquee.operators.aggregates import mean_trial_score
 from marquee.operators.splits import holdout_blocks
 from marquee.operators.tuning import best_params, grid_rows, grid_search, refit_best
-from marquee.plans.dataset import (COMPLETE_DATASET_ROWS_SQL, TEST_KEY_SQL, read_dataset, split_rows)
-from marquee.session import job_dir, reliable_checkpoint
+from marquee.plans.dataset import (COMPLETE_DATASET_ROWS_SQL, TEST_KEY_SQL, dataset_path, read_dataset, split_rows)
+from marquee.session import input_version, job_dir, reliable_checkpoint
 from marquee.sources.store import materialize, read_table, table_exists
 
 ROUNDS = 100
@@ -27,6 +27,11 @@ PARALLELISM_CONF = "spark.marquee.search.parallelism"
 LEARNER_CONF = "spark.marquee.learner"
 
 
+def results_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Folder of what was learned from the present feature table; a changed table starts a new one."""
+    return f"{job_dir(spark, job, data_dir)}/input-{input_version(spark, dataset_path(data_dir))}"
+
+
 def features_of(df: DataFrame) -> list[str]:
     return feature_label_split(df, film.LABEL, [film.KEY])
 
@@ -96,7 +101,7 @@ def learner(spark: SparkSession) -> str:
 
 def run_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the grid search, store per-trial and per-set results, return the per-set table."""
-    out = job_dir(spark, "parameter_search", data_dir)
+    out = results_dir(spark, data_dir, "parameter_search")
     # Search rows are read once and materialized; every trial reuses them.
     blocks = reliable_checkpoint(search_blocks_of(spark, data_dir))
     features = features_of(blocks.drop("block"))
@@ -113,7 +118,7 @@ def run_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-set search results for this input, running the search when there are none."""
-    path = job_dir(spark, "parameter_search", data_dir) + "/sets"
+    path = results_dir(spark, data_dir, "parameter_search") + "/sets"
     if table_exists(spark, path):
         return read_table(spark, path)
     return run_search(spark, data_dir)
@@ -131,7 +136,7 @@ def best_parameter_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return job_dir(spark, "models", data_dir) + f"/{name}"
+    return results_dir(spark, data_dir, "models") + f"/{name}"
 
 
 def fit_default_model(spark: SparkSession, data_dir: str):

@@ -1,4 +1,4 @@
-"""Session-level settings the jobs read: checkpoint and output locations, broadcast budget.
+"""Session-level settings the jobs read: checkpoint and output locations.
 
 Jobs never choose machine-local folders.  Checkpoints go to the folder the
 cluster names in ``spark.checkpoint.dir``; stored outputs of the ready-made
@@ -15,18 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.marquee.outputDir"
-BROADCAST_LIMIT_CONF = "spark.marquee.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 #: Raised by hand when stream checkpoints, cursors or stored results of earlier code can no longer be read.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's checkpoint folder, registered with the SparkContext.
 
-    Reads ``spark.checkpoint.dir``; when the session has no checkpoint folder
-    at all, one is placed under the warehouse directory, which a cluster
-    keeps on shared storage.
+    Reads ``spark.checkpoint.dir``.  Where it is unset, a local session gets a
+    folder under its warehouse directory; a cluster must name one, since its
+    executors share no local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -34,6 +32,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -58,20 +58,11 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{output_root(spark)}/{job}/{tag}"
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_LIMIT_CONF, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, row_bytes: int) -> DataFrame:
-    """Broadcast ``df`` only when its proven row bound times its row width fits the budget.
-
-    ``max_rows`` must be a bound that holds by construction (a top-k size, a
-    partition count, a fixed vocabulary), not an estimate.  Otherwise the
-    frame is returned unchanged and the planner joins it by shuffle.
-    """
-    if max_rows * row_bytes <= broadcast_limit(df.sparkSession):
-        return F.broadcast(df)
-    return df
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for the present contents of ``path``: its files' names, lengths and times, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(F.count("path"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{row[0]}:{row[1]}".encode()).hexdigest()[:12]
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

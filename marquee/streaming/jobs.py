@@ -8,9 +8,9 @@ its earlier output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,41 +55,43 @@ def quarantine_query(stream: DataFrame, avro_schema: str, sink: str, checkpoint:
     return start(bad, checkpoint, trigger, sink=sink)
 
 
-def first_copies(stream: DataFrame, keys: Sequence[str] = ("key", "value", "timestamp"),
-                 order: Sequence[str] = ("offset", "partition")) -> DataFrame:
-    """Per group of copies: the smallest ``order`` seen so far and the micro-batch that first saw it.
+COPY_ID = "copy_id"
+
+
+def copy_id() -> Column:
+    """16-byte fingerprint of a message's key, value and creation time; a null equals only a null."""
+    parts = [F.md5("key"), F.md5("value"), F.unix_micros("timestamp").cast("string")]
+    return F.unhex(F.md5(F.concat_ws("|", *[F.coalesce(p, F.lit("-")) for p in parts])))
 
-    Copies are rows equal in ``keys`` (NULL equal to NULL).  A native streaming
-    aggregation keeps, per group, the minimum of ``order`` and the first
-    batch's timestamp (``current_timestamp()`` is fixed per micro-batch and
-    kept on replay); ``_now`` is the current batch's.  Run in update mode, a
-    group is new exactly when ``_first_seen == _now``.
-    """
-    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    seen = F.min("_batch_time").alias("_first_seen")
-    return (stream.withColumn("_batch_time", F.current_timestamp())
-            .groupBy(*keys).agg(first, seen)
-            .withColumn("_now", F.current_timestamp()))
 
+def first_copies(messages: DataFrame) -> DataFrame:
+    """Of each group of rows with one ``copy_id``, the one with the smallest offset, then partition.
 
-def new_first_copies(batch: DataFrame, keys: Sequence[str] = ("key", "value", "timestamp"),
-                     order: Sequence[str] = ("offset", "partition"),
-                     columns: Sequence[str] = ("partition", "offset", "key", "value", "timestamp")) -> DataFrame:
-    """Rows of groups first seen in this micro-batch, with their smallest copy."""
-    fresh = batch.filter(F.col("_first_seen") == F.col("_now"))
-    out = fresh.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order])
-    return out.select(*columns)
+    Groups are found on the fingerprints alone; only messages that do have
+    copies are regrouped with their contents.
+    """
+    columns = messages.columns
+    repeated = messages.groupBy(COPY_ID).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(COPY_ID)
+    ordered = F.struct("offset", "partition", *[c for c in columns if c not in ("offset", "partition")])
+    firsts = (messages.join(repeated, COPY_ID, "left_semi")
+              .groupBy(COPY_ID).agg(F.min(ordered).alias("first")).select("first.*").select(*columns))
+    return messages.join(repeated, COPY_ID, "left_anti").select(*columns).unionByName(firsts)
 
 
 def dedup_query(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the first copy of each message, by offset then partition, however late the copies arrive.
+    """Store the first copies of each micro-batch; :func:`deduplicated` settles copies that came in different ones.
 
-    State holds one row per distinct message; a copy in the same micro-batch
-    as its original is resolved by the minimum, a later one finds the group
-    already emitted.
+    The stream keeps no state, so it can run for any time, and a copy with a
+    smaller offset wins whenever it arrives.
     """
-    writer = replaceable_batch_writer(sink, new_first_copies)
-    return start(first_copies(stream), checkpoint, trigger, batch_writer=writer, output_mode="update")
+    messages = stream.select("partition", "offset", "key", "value", "timestamp", copy_id().alias(COPY_ID))
+    return start(messages, checkpoint, trigger, batch_writer=replaceable_batch_writer(sink, first_copies))
+
+
+def deduplicated(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per distinct message that :func:`dedup_query` has stored in ``sink``."""
+    schema = f"partition int, offset bigint, key binary, value binary, timestamp timestamp, {COPY_ID} binary"
+    return first_copies(read_batches(spark, sink, schema)).drop(COPY_ID)
 
 
 def hourly_deltas(batch: DataFrame, avro_schema: str, schema_id: int = 1) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ def publish_pages(rows: DataFrame, key: str, encode: Callable[[DataFrame], DataF
     The cursor moves to a page's largest key only after the page is
     committed; a page already committed under the current cursor (a stop
     between the two writes) is not sent again.  ``key`` must be unique.
+    Rows are ranked and stored by page once, beside the cursor, so each page
+    reads only its own rows.
     Returns the number of pages handled; ``stop_after`` ends the run early.
     """
     spark = rows.sparkSession
@@ -43,12 +46,17 @@ def publish_pages(rows: DataFrame, key: str, encode: Callable[[DataFrame], DataF
     remaining = rows if cursor is None else rows.filter(F.col(key) > F.lit(cursor))
     ranked = global_row_number(remaining, [F.col(key)], "_pos")
     total = ranked.count()
+    if not total:
+        return 0
+    pages = f"{cursor_path}/pages/{uuid.uuid4().hex}"
+    (ranked.withColumn("_page", F.expr(f"(_pos - 1) div {int(page_size)}")).drop("_pos")
+     .write.partitionBy("_page").parquet(pages))
+    committed = committed_labels(spark, sink)
     done = 0
     for page_no in range(math.ceil(total / page_size)):
-        lo = page_no * page_size
-        page = ranked.filter((F.col("_pos") > lo) & (F.col("_pos") <= lo + page_size)).drop("_pos")
+        page = spark.read.schema(rows.schema).parquet(f"{pages}/_page={page_no}")
         label = f"after={cursor}|size={page_size}"
-        if label not in committed_labels(spark, sink):
+        if label not in committed:
             write_table(encode(page), sink, "append", label)
         cursor = page.agg(F.max(key)).first()[0]
         write_cursor(spark, cursor_path, cursor)

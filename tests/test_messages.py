@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import time
 from collections import defaultdict
-from datetime import timezone
+from datetime import datetime, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +16,7 @@ from marquee import film
 from marquee.functions.avro import DecodeError, avro_schema_json, decode_record, encode_record, fields_of
 from marquee.plans import messaging
 from marquee.sources.messages import read_messages
-from marquee.streaming.jobs import dedup_query, read_batches
+from marquee.streaming.jobs import dedup_query, deduplicated, read_batches
 
 KINDS = [k for _, k in fields_of(avro_schema_json(film.FEATURE_SCHEMA, "ActorItem"))]
 
@@ -131,9 +132,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     query.stop()
     query = dedup_query(read_messages(spark, str(topic), {"maxFilesPerTrigger": "1"}), sink, checkpoint)
     query.awaitTermination()
-    got = [(r["partition"], r["offset"]) for r in
-           read_batches(spark, sink, "partition int, offset bigint, key binary, value binary, timestamp timestamp")
-           .collect()]
+    got = [(r["partition"], r["offset"]) for r in deduplicated(spark, sink).collect()]
     raw = table.to_pylist()
     firsts = {}
     for r in sorted(raw, key=lambda r: (r["offset"], r["partition"])):
@@ -142,10 +141,36 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert sorted(got) == sorted(firsts.values())
 
 
+def test_the_smallest_offset_wins_in_whichever_batch_it_comes(spark, tmp_path):
+    topic, sink, checkpoint = tmp_path / "topic", str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    topic.mkdir()
+    schema = pq.read_schema(os.path.join(data_dir("sf0.001"), "actor_messages.parquet"))
+    at = datetime(2026, 10, 1)
+
+    def arrive(name, *places):
+        # Made-up messages: all but the last place of a batch hold copies of one message without a key.
+        rows = [{"key": None, "value": b"a" if i < len(places) - 1 else name.encode(), "partition": p, "offset": o,
+                 "topic": "actor_items", "timestamp": at, "timestampType": 0, "headers": []}
+                for i, (p, o) in enumerate(places)]
+        pq.write_table(pa.Table.from_pylist(rows, schema), str(topic / f"{name}.parquet"))
+        dedup_query(read_messages(spark, str(topic), stream=True), sink, checkpoint).awaitTermination()
+
+    arrive("one", (1, 50), (1, 51), (1, 52))
+    arrive("two", (0, 7), (0, 7), (0, 8))
+    got = sorted((r["partition"], r["offset"], bytes(r["value"])) for r in deduplicated(spark, sink).collect())
+    assert got == [(0, 7, b"a"), (0, 8, b"two"), (1, 52, b"one")]
+
+
+def test_nothing_to_publish_gives_no_messages(spark, tmp_path):
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "person_dataset.parquet")).limit(0) \
+        .write.parquet(str(tmp_path / "person_dataset.parquet"))
+    assert messaging.resume_publish_from_cursor(spark, str(tmp_path)).collect() == []
+
+
 def test_stream_scores_equal_batch_scores(spark):
     d = data_dir("sf0.001")
     from marquee.operators.model import predict
-    from marquee.plans.training import best_model
+    from marquee.plans.training import best_model, results_dir
     model = best_model(spark, d)
     streamed = {(r["partition"], r["offset"]): r for r in messaging.score_actor_stream(spark, d).collect()}
     decoded = messaging.decode_actor_items(spark, d).filter("status = 'ok'")
@@ -169,13 +194,13 @@ def test_a_new_model_scores_the_topic_anew(spark):
 
 
 def test_the_whole_run_stores_every_step_once(spark):
-    from marquee.plans.training import best_model
+    from marquee.plans.training import best_model, results_dir
     from marquee.session import job_dir
     from marquee.sources.store import current_folders
     d = data_dir("sf0.001")
     best_model(spark, d)  # a model saved by another job must not stand in for the stored tables
     first = {(r["partition"], r["offset"]): r["prediction"] for r in messaging.rating_predictor_run(spark, d).collect()}
-    steps = [job_dir(spark, "load_feature_dataset", d), job_dir(spark, "parameter_search", d) + "/sets"]
+    steps = [job_dir(spark, "load_feature_dataset", d), results_dir(spark, d, "parameter_search") + "/sets"]
     stored = [current_folders(spark, s) for s in steps]
     assert all(stored) and first
     again = {(r["partition"], r["offset"]): r["prediction"] for r in messaging.rating_predictor_run(spark, d).collect()}
@@ -184,7 +209,7 @@ def test_the_whole_run_stores_every_step_once(spark):
 
 
 def test_scoring_restart_neither_loses_nor_repeats(spark, tmp_path):
-    from marquee.plans.training import best_model
+    from marquee.plans.training import best_model, results_dir
     from marquee.streaming.jobs import scoring_query
     d = data_dir("sf0.001")
     model = best_model(spark, d)

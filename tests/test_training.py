@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from conftest import data_dir
 from marquee import film
 from marquee.functions.boosting import fit_boosted, predict_boosted
-from marquee.operators.boosted import BoostedModel, fit_exact
+from marquee.operators.boosted import BoostedModel, fit_exact, within_task_size
 from marquee.operators.model import fit_regressor, load_model, model_version, predict, save_model
 from marquee.operators.tuning import best_params, grid_rows
 from marquee.plans import training
@@ -76,14 +77,30 @@ def test_mllib_learner_depth_one(spark, tmp_path):
     assert sorted(r["prediction"] for r in predict(again, df).collect()) == preds
 
 
-def test_fit_fails_early_beyond_the_task_limit(spark):
-    df = spark.range(50).selectExpr("cast(id as double) as x", "cast(id as double) as y")
-    spark.conf.set("spark.marquee.exactLearner.maxRows", "10")
-    try:
-        with pytest.raises(ValueError, match="limit"):
-            fit_exact(df, "y", ["x"], 0.3, 0, 2)
-    finally:
-        spark.conf.unset("spark.marquee.exactLearner.maxRows")
+def test_tables_above_the_task_limit_are_sampled(spark):
+    df = spark.range(20000).selectExpr("cast(id as double) as x", "cast(id % 7 as double) as y")
+    kept = within_task_size(df, 20000, 5000)
+    assert 4500 < kept.count() < 5500
+    assert sorted(kept.collect()) == sorted(within_task_size(df.repartition(5), 20000, 5000).collect())
+    assert within_task_size(df, 20000, 20000) is df
+
+
+def test_models_do_not_depend_on_partitioning(spark):
+    rows = training.training_rows(spark, data_dir("sf0.001"))
+    features = training.features_of(rows)
+    one, seven = (fit_exact(rows.repartition(n, *key), film.LABEL, features, 0.5, 0, 6, rounds=20)
+                  for n, key in ((1, ()), (7, (film.KEY,))))
+    assert one.tree_data == seven.tree_data
+
+
+def test_changed_input_starts_new_results(spark, tmp_path):
+    rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), "person_dataset.parquet"))
+    target = str(tmp_path / "person_dataset.parquet")
+    rows.write.parquet(target)
+    before = training.model_path(spark, str(tmp_path), "best")
+    assert training.model_path(spark, str(tmp_path), "best") == before
+    rows.limit(50).write.mode("append").parquet(target)
+    assert training.model_path(spark, str(tmp_path), "best") != before
 
 
 def test_default_model_beats_the_mean(spark):
