@@ -2,8 +2,9 @@
 
 A message value is a frame (zero byte, 4-byte big-endian schema id) around
 one Avro binary record of the 58 feature-table fields.  Jobs read the topic
-from a folder of Parquet files with Kafka's columns; the same code reads a
-Kafka topic through :func:`marquee.sources.messages.read_messages`.
+from a folder of Parquet files with Kafka's columns, or from Kafka when the
+session names its servers in ``spark.marquee.kafka.servers``; published rows
+then go to the topic too.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from marquee.operators.splits import key_bucket
 from marquee.plans.dataset import load_feature_dataset, read_dataset
 from marquee.plans.training import best_model, search_results
 from marquee.session import job_dir
-from marquee.sources.messages import read_messages
+from marquee.sources.messages import read_messages, write_messages
 from marquee.sources.store import read_table, table_exists
 from marquee.streaming.decode import STATUS, decode_records, encode_records, strip_frame
 from marquee.streaming.jobs import (dedup_query, deduplicated, hourly_counts_query, hourly_totals, quarantine_query,
@@ -30,13 +31,22 @@ from marquee.streaming.publish import publish_pages, publish_table
 TOPIC_TABLE = "actor_messages"
 AVRO_SCHEMA = avro_schema_json(film.FEATURE_SCHEMA, "ActorItem")
 PAGE_SIZE = 100
+KAFKA_CONF = "spark.marquee.kafka.servers"
 
 
 def topic_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{TOPIC_TABLE}.parquet"
 
 
+def kafka_options(spark: SparkSession) -> dict[str, str]:
+    """Connection options of the session's Kafka servers; empty when it names none."""
+    servers = spark.conf.get(KAFKA_CONF, None)
+    return {"kafka.bootstrap.servers": servers} if servers else {}
+
+
 def messages(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
+    if kafka := kafka_options(spark):
+        return read_messages(spark, film.TOPIC, kafka, stream, "kafka")
     return read_messages(spark, topic_path(data_dir), stream=stream)
 
 
@@ -67,7 +77,10 @@ def to_messages(rows: DataFrame) -> DataFrame:
 def publish_actor_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every held-out feature row as one keyed, framed message; returns the stored messages."""
     sink = job_dir(spark, "publish_actor_items", data_dir)
-    return publish_table(to_messages(held_out_rows(spark, data_dir)), sink)
+    stored = publish_table(to_messages(held_out_rows(spark, data_dir)), sink)
+    if kafka := kafka_options(spark):
+        write_messages(stored, film.TOPIC, "kafka", kafka)
+    return stored
 
 
 def resume_publish_from_cursor(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE,

@@ -280,3 +280,17 @@ def test_only_the_given_topic_is_read(spark, tmp_path, stream):
         query.awaitTermination()
         rows = spark.read.parquet(f"{tmp_path}/out")
     assert rows.count() == table.num_rows
+
+
+def test_jobs_read_and_publish_to_named_kafka_servers(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(messaging, "read_messages", lambda *a: calls.append(a[1:]))
+    monkeypatch.setattr(messaging, "write_messages", lambda df, *a: calls.append(a))
+    spark.conf.set(messaging.KAFKA_CONF, "broker:9092")
+    try:
+        messaging.messages(spark, "unused", stream=True)
+        messaging.publish_actor_items(spark, data_dir("sf0.001"))
+    finally:
+        spark.conf.unset(messaging.KAFKA_CONF)
+    servers = {"kafka.bootstrap.servers": "broker:9092"}
+    assert calls == [("actor_items", servers, True, "kafka"), ("actor_items", "kafka", servers)]
