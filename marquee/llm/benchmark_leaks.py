@@ -1,10 +1,10 @@
 """Benchmark items that leaked into documents, whole, in part or with edits.
 
-Word n-grams shared by documents and items are counted over the corpus.  For
-every stretch of an item its rarest n-gram becomes a seed, however common that
-is, so an item copied into a third of all documents is still found while
-everyday phrases start no comparison.  Around each seed a Smith-Waterman
-alignment of words scores how much of the item the document holds.
+Every word n-gram that a document shares with an item is a seed, however
+common it is, so neither edits spread over an item nor thousands of copies of
+it hide one.  Around the seeds a Smith-Waterman alignment of words scores how
+much of the item the document holds; passages that lack too many of the item's
+words to reach the threshold are not aligned.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import stored
@@ -77,16 +77,22 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
-def item_share(item: np.ndarray, document: np.ndarray, shifts: np.ndarray) -> float:
-    """Largest share of ``item`` aligned near any of ``shifts``, the places where the item would start."""
-    best, slack, done = 0, len(item) // 2 + 2, -1
+def item_share(item: np.ndarray, document: np.ndarray, shifts: np.ndarray, least: float = 0.0) -> float:
+    """Largest share of ``item`` aligned near any of ``shifts``, the places where the item would start.
+
+    Shares below ``least`` may be returned as 0.
+    """
+    # Where a document starts in the middle of an item, the shift is negative.
+    best, slack, done = 0, len(item) // 2 + 2, -len(item)
     for shift in np.sort(shifts):
         if shift <= done:
             continue
         near = shifts[(shifts >= shift) & (shifts <= shift + slack)].max()
         done = near
         passage = document[max(0, shift - slack):near + len(item) + slack]
-        best = max(best, alignment_score(item, passage))
+        # No alignment scores more than the number of the item's words that the passage holds.
+        if np.isin(item, passage).sum() / len(item) >= least:
+            best = max(best, alignment_score(item, passage))
     return best / max(1, len(item))
 
 
@@ -97,7 +103,8 @@ def _align(threshold: float):
             for key, text, item_id, item, shifts in zip(*(batch[c] for c in ("key", "text", "item_id", "item", "shifts"))):
                 if key != last:
                     last, words = key, word_hashes([w.encode() for w in plain_words(text)])
-                share = item_share(word_hashes([w.encode() for w in plain_words(item)]), words, np.asarray(shifts))
+                share = item_share(word_hashes([w.encode() for w in plain_words(item)]), words, np.asarray(shifts),
+                                   threshold)
                 if share >= threshold:
                     rows.append((key, item_id, share))
             yield pd.DataFrame(rows, columns=["key", "item_id", "score"])
@@ -109,7 +116,7 @@ def row_key(id_col: str, text_col: str):
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 item_id_col: str = "item_id", item_text_col: str = "text", gram: int = 3, stretch: int = 8,
+                 item_id_col: str = "item_id", item_text_col: str = "text", gram: int = 3,
                  threshold: float = 0.5) -> DataFrame:
     """Documents that hold at least ``threshold`` of an item, by alignment score over item length.
 
@@ -127,17 +134,12 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     item_grams = stored(items.select("key", F.col("item").alias("text")).mapInPandas(_gram_rows(gram), schema))
     shared = stored(docs.select("key", "text").mapInPandas(_gram_rows(gram, _bit_filter(item_grams)), schema))
 
-    known = item_grams.select("gram").distinct().join(
-        shared.groupBy("gram").agg(F.count("*").alias("n")), "gram")
-    ahead = Window.partitionBy("key").orderBy("place").rowsBetween(0, stretch - 1)
-    rarest = item_grams.join(known, "gram", "left").withColumn(
-        "seed", F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram", "place")).over(ahead))
-    seeds = rarest.select(F.col("key").alias("item_key"), F.col("seed.gram").alias("gram"),
-                          F.col("seed.place").alias("item_place")).distinct()
+    seeds = item_grams.select(F.col("key").alias("item_key"), "gram", F.col("place").alias("item_place"))
     near = (shared.join(seeds, "gram").groupBy("key", "item_key")
-            .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts")))
-    return (docs.dropDuplicates(["key"]).join(near, "key")
-            .join(items.select(F.col("key").alias("item_key"), "item_id", "item"), "item_key")
+            .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
+            .join(items.select(F.col("key").alias("item_key"), "item_id", "item"), "item_key"))
+    # Texts join last, so each moves at most once however many items it shares n-grams with.
+    return (docs.join(near, "key")
             .select("key", "text", "item_id", "item", "shifts")
             .mapInPandas(_align(threshold), f"key long, item_id {dict(items.dtypes)['item_id']}, score double")
             .groupBy("key", "item_id").agg(F.max("score").alias("score"))

@@ -75,6 +75,19 @@ def test_leaks_whole_edited_and_none(spark):
     assert leaked_items(frame, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("places", [(4, 11, 20, 28), (3, 10, 17, 24, 27, 28, 29), (2, 6, 10, 14, 18, 22, 26)])
+def test_leaks_with_edits_all_over_the_item(spark, places):
+    rng = random.Random(5)
+    item = words(rng, 30)
+    edited = [f"changed{k}" if k in places else word for k, word in enumerate(item.split())]
+    docs = spark.createDataFrame([(1, f"{words(rng, 50)} {' '.join(edited)} {words(rng, 50)}"), (2, words(rng, 90)),
+                                  (3, f"{words(rng, 50)} {' '.join(item.split()[:5])}"),
+                                  (4, f"{' '.join(item.split()[10:])} {words(rng, 50)}")], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert set(score) == {1, 4} and score[1] >= 0.5 and score[4] == pytest.approx(20 / 30)
+
+
 #: Made up for the test; none of these belongs to anyone.
 PRIVATE = ("Write a.b7@mail9.example.com from 97.51.17.173, card 4111 1111 1111 1111, born 1984-02-29, "
            "GB82 WEST 1234 5698 7654 32, +1 (017) 555-7713, key 0cf1bbc67ab39b2ddebadc809bed189ed8c6ac4d.")
