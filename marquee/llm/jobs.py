@@ -15,7 +15,8 @@ from marquee.llm import (benchmark_leaks, main_text, near_copies, pseudonyms, qu
 
 KEY_CONF = "spark.marquee.pseudonymKey"
 
-#: Token shares to mix to: languages by name, sources and topics evened out by an exponent on their size.
+#: Token shares to mix to: languages by name (others keep their share), sources and topics evened out by an
+#: exponent on their size.
 MIX_TARGETS = {"source": 0.5, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}, "topic": 0.7}
 
 

@@ -32,12 +32,18 @@ def target_shares(cells: DataFrame, label: str, target: Target) -> DataFrame:
 
     A number is an exponent on the tokens each value has now: 1 keeps the
     present shares, 0 makes all values equal.  A mapping names shares; values
-    it leaves out divide what is left by their tokens.
+    it leaves out divide what is left by their tokens.  If nothing is left, the
+    mapping is the mix among the values it names, and the others keep the
+    share they have now; naming a value with 0 leaves it out.
     """
     sizes = cells.groupBy(label).agg(F.sum("tokens").alias("size"))
     if isinstance(target, Mapping):
         named = F.coalesce(*(F.when(F.col(label) == k, F.lit(float(v))) for k, v in target.items()), F.lit(None))
-        left, unnamed = max(0.0, 1 - sum(target.values())), sizes.where(named.isNull()).agg(F.sum("size")).first()[0]
+        found, present, unnamed = sizes.agg(F.sum(named), F.sum(F.when(named.isNotNull(), F.col("size"))),
+                                            F.sum(F.when(named.isNull(), F.col("size")))).first()
+        left = 1 - sum(target.values())
+        if left < 1e-9:
+            left = found * (unnamed or 0) / present if found else 1.0
         raw = F.coalesce(named, F.lit(left) * F.col("size") / F.lit(unnamed))
     else:
         raw = F.pow(F.col("size").cast("double"), F.lit(float(target)))

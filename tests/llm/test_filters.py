@@ -140,6 +140,18 @@ def test_quoted_replies(spark):
                      (2, 1): (1, 0, None, "Other talk"), (None, 1): (1, 0, None, "lost"), (3, None): (None, 0, None, "")}
 
 
+def test_mix_keeps_unnamed_values(spark):
+    rows = [(k, "w " * 5, ("en", "de", "en", None, "it")[k % 5]) for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mixed = calibrated_sample(docs, {"lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}})
+    share = {r["lang"]: r["t"] / 10000 for r in mixed.groupBy("lang").agg(F.sum("n_tokens").alias("t")).collect()}
+    taken = {r["lang"]: r["t"] for r in mixed.groupBy("lang").agg(
+        F.sum(F.col("n_tokens") * F.col("probability") * F.col("weight")).alias("t")).collect()}
+    whole = sum(taken.values())
+    assert taken[None] / whole == pytest.approx(share[None]) and taken["it"] / whole == pytest.approx(share["it"])
+    assert taken["en"] / taken["de"] == pytest.approx(2.5)
+
+
 def test_mix_meets_all_targets(spark):
     rows = [(k, "w " * (1 + k % 9), "big" if k % 3 else f"s{k % 5}", ("en", "de", None)[k % 7 % 3], "x") for k in range(6000)]
     docs = spark.createDataFrame(rows + [(None, None, None, None, "x"), (1, "", "new", "en", "x")],
