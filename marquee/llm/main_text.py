@@ -4,8 +4,9 @@ The standard parser streams a page's events into lines, one per block of
 text, each with the number of tags it took.  Lines rich in text and poor in
 tags are content, links and buttons are not: the ratios are smoothed along
 the page with a Gaussian and split into two clusters.  The element that holds
-the content lines is the region, and every line in it counts, short ones too,
-except what its markup names as something else (menus, adverts, comments).
+all content lines and their headings is the region, and every line in it
+counts, short ones too, except what its markup names as something else (menus,
+adverts, comments).
 """
 
 from __future__ import annotations
@@ -143,6 +144,8 @@ def _region(lines: list[tuple[str, int, _Element]]) -> _Element:
     ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     smoothed = smooth(ratios)
     content = smoothed >= content_threshold(smoothed)
+    for k in range(len(lines) - 2, -1, -1):
+        content[k] |= content[k + 1] and lines[k][2].tag in _HEADINGS
     held: dict[_Element, int] = {}
     total = 0
     for (text, _, element), wanted in zip(lines, content):
@@ -151,7 +154,7 @@ def _region(lines: list[tuple[str, int, _Element]]) -> _Element:
             while element:
                 held[element] = held.get(element, 0) + len(text)
                 element = element.parent
-    holders = [e for e, size in held.items() if e.parent is None or e.tag in _CONTAINERS and size >= 0.9 * total]
+    holders = [e for e, size in held.items() if e.parent is None or e.tag in _CONTAINERS and size == total]
     region = max(holders, key=_depth)
     outer = region
     while outer:

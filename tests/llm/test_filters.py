@@ -110,6 +110,12 @@ def test_pseudonyms_keep_format_links_and_checks(spark):
     assert [tuple(r) for r in rows] == [(1, new, 5), (2, None, 5), (3, "", 5)]
 
 
+def test_main_text_beside_the_largest_container():
+    long = "".join(f"<p>{'words of the long text ' * 12}</p>" for _ in range(12))
+    lines = main_text(f"<body><h1>Title</h1><div>{long}</div><div><h2>Last</h2><p>{'a closing remark ' * 5}</p></div></body>")
+    assert lines.startswith("Title\nwords") and "\nLast\na closing remark" in lines
+
+
 def test_main_text(spark):
     page = ('<html><head><title>No</title><script>if (a<b) "</p>"</script></head><body class="menu"><nav><a>Home</a></nav>'
             '<div class="ad">Buy</div><article><header><h1>A &amp; B</h1><p>By someone</p></header><p>Sh.</p>'
