@@ -6,7 +6,8 @@ tags are content, links and buttons are not: the ratios are smoothed along
 the page with a Gaussian and split into two clusters.  The element that holds
 all content lines and their headings is the region, and every line in it
 counts, short ones too, except what its markup names as something else (menus,
-adverts, comments).
+adverts, comments).  A form counts as something else unless the page's article
+or most of its text is inside.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without content, which have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object script select style
+ASIDE = frozenset("""aside button canvas dialog footer head iframe menu nav noscript object script select style
 svg template textarea title""".split())
 #: Words in class, id or role that mark an element as something other than main text.
 LABELS = frozenset("""ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
@@ -45,10 +46,12 @@ _SPREAD = 1.5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "other", "header")
+    __slots__ = ("tag", "parent", "other", "header", "form")
 
     def __init__(self, tag: str, parent: _Element | None, other: bool, header: bool):
         self.tag, self.parent, self.other, self.header = tag, parent, other, header
+        # The outermost form around the element, as forms don't nest.
+        self.form: _Element | None = parent and parent.form or (self if tag == "form" else None)
 
 
 class _Lines(HTMLParser):
@@ -58,6 +61,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, _Element]] = []
         self.here = _Element("", None, False, False)
+        self.page_forms: set[_Element] = set()
         self.text: list[str] = []
         self.tags = 0
 
@@ -79,10 +83,12 @@ class _Lines(HTMLParser):
             return
         labels = {w for name, value in attrs if name in ("class", "id", "role") and value
                   for w in re.split(r"[^a-z]+", value.lower())}
-        if tag in ("html", "body", "article", "main"):
+        if tag in ("html", "body", "article", "main", "form"):
             labels = set()
-        self.here = _Element(tag, self.here, self.here.other or tag in ASIDE or not LABELS.isdisjoint(labels),
-                             self.here.header or tag == "header")
+        other = tag in ASIDE or tag == "label" and self.here.form is not None or not LABELS.isdisjoint(labels)
+        self.here = _Element(tag, self.here, self.here.other or other, self.here.header or tag == "header")
+        if tag in _REGIONS and self.here.form and not self.here.other:
+            self.page_forms.add(self.here.form)
 
     def close_open(self, tag: str, within: frozenset) -> None:
         """Leave the innermost open ``tag`` unless one of ``within`` was opened since."""
@@ -104,6 +110,15 @@ class _Lines(HTMLParser):
         if not self.here.other and (not self.here.header or self.in_heading()):
             self.text.append(data)
 
+    def page_lines(self) -> list[tuple[str, int, _Element]]:
+        """The lines without those of forms that hold neither an article nor most of the text."""
+        sizes: dict[_Element | None, int] = {}
+        for text, _, element in self.lines:
+            sizes[element.form] = sizes.get(element.form, 0) + len(text)
+        kept = {form for form, size in sizes.items()
+                if form is None or form in self.page_forms or 2 * size > sum(sizes.values())}
+        return [line for line in self.lines if line[2].form in kept]
+
     def in_heading(self) -> bool:
         element, heading = self.here, False
         while element and element.tag not in _REGIONS:
@@ -170,10 +185,11 @@ def main_text(html: str | None) -> str:
     parser.feed(_OPEN_END.sub("", html or ""))
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines = parser.page_lines()
+    if not lines:
         return ""
-    region, kept = _region(parser.lines), []
-    for text, _, element in parser.lines:
+    region, kept = _region(lines), []
+    for text, _, element in lines:
         while element and element is not region:
             element = element.parent
         if element:

@@ -116,6 +116,15 @@ def test_main_text_beside_the_largest_container():
     assert lines.startswith("Title\nwords") and "\nLast\na closing remark" in lines
 
 
+def test_main_text_inside_a_form():
+    text = "words of the text " * 20
+    controls = "<label>Your name</label><input name=n><select><option>One</option></select><button>Send</button>"
+    for tag in ("article", "div"):
+        page = f'<body><form id="form1" action="./">{controls}<{tag}><h1>T</h1><p>{text}</p></{tag}></form></body>'
+        assert main_text(page) == f"T\n{text.strip()}"
+    assert main_text(f"<article><p>{text}</p><form>{controls}<p>Write to us</p></form></article>") == text.strip()
+
+
 def test_main_text(spark):
     page = ('<html><head><title>No</title><script>if (a<b) "</p>"</script></head><body class="menu"><nav><a>Home</a></nav>'
             '<div class="ad">Buy</div><article><header><h1>A &amp; B</h1><p>By someone</p></header><p>Sh.</p>'
