@@ -38,6 +38,10 @@ _VALUES = re.compile(r"""
                  |\d{3}[.-]\d{3}[.-]\d{4})(?!\w)
     )""", re.VERBOSE)
 _ANY = re.compile(r"[0-9@]")
+_IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21
+CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26
+IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25
+QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20""".split()}
 
 
 class Permutation:
@@ -128,11 +132,17 @@ def _ip(value: str, permute: Permutation) -> str | None:
 
 
 def _iban(value: str, permute: Permutation) -> str | None:
-    plain = value.replace(" ", "")
-    if int(plain[2:4]) != _iban_check(plain[4:], plain[:2]):
-        return None
-    body = permute.text(plain[4:])
-    return _refill(value, f"{plain[:2]}{_iban_check(body, plain[:2]):02d}{body}")
+    """The new number for the IBAN that ``value`` starts with; words after it are left off."""
+    ends = {i: len(value[:i].replace(" ", "")) for i in range(len(value), 0, -1) if value[i:i + 1] in ("", " ")}
+    # The country's own length first: a word too many passes the check digits once in 97 times.
+    size = _IBAN_LENGTHS.get(value[:2])
+    own = [end for end, length in ends.items() if length == size]
+    for end in [*own, len(value)] if size else ends:
+        plain = value[:end].replace(" ", "")
+        if len(plain) >= 12 and int(plain[2:4]) == _iban_check(plain[4:], plain[:2]):
+            body = permute.text(plain[4:])
+            return _refill(value[:end], f"{plain[:2]}{_iban_check(body, plain[:2]):02d}{body}")
+    return None
 
 
 def _email(value: str, permute: Permutation) -> str:
@@ -156,18 +166,21 @@ class Pseudonyms:
 
     def __call__(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms and the number of values replaced."""
-        found = 0
-
-        def change(match: re.Match) -> str:
-            nonlocal found
-            kind = match.lastgroup
-            new = _CHANGE[kind](match[0], self._permute[kind])
-            found += new is not None
-            return match[0] if new is None else new
-
         if not _ANY.search(text):
             return text, 0
-        return _VALUES.sub(change, text), found
+        out, found, done, place = [], 0, 0, 0
+        while match := _VALUES.search(text, place):
+            kind = match.lastgroup
+            new = _CHANGE[kind](match[0], self._permute[kind])
+            if new is not None:
+                out += text[done:match.start()], new
+                found += 1
+                # New values are as long as the old ones; what follows a shorter one is searched too.
+                done = place = match.start() + len(new) if kind == "iban" else match.end()
+            else:
+                # Other values may follow in the words that only looked like part of an IBAN.
+                place = match.start() + 4 if kind == "iban" else match.end()
+        return "".join(out) + text[done:], found
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:

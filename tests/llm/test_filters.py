@@ -110,6 +110,18 @@ def test_pseudonyms_keep_format_links_and_checks(spark):
     assert [tuple(r) for r in rows] == [(1, new, 5), (2, None, 5), (3, "", 5)]
 
 
+def test_ibans_before_other_words():
+    # Made-up account and card numbers in the usual example formats.
+    change = Pseudonyms(b"key")
+    alone = change("AT61 1904 3002 3457 3201")[0]
+    assert change("AT61 1904 3002 3457 3201 BIC of the bank") == (f"{alone} BIC of the bank", 1)
+    assert change("BE68 5390 0754 7034 EUR 20")[0].endswith(" EUR 20") and change("BE68 5390 0754 7034 EUR 20")[1] == 1
+    text, found = change("AT61 1904 3002 3457 3201 4111 1111 1111 1111")
+    assert found == 2 and text.startswith(alone + " ") and "4111 1111" not in text
+    text, found = change("AB12 4111 1111 1111 1111")
+    assert found == 1 and text.startswith("AB12 ") and "4111 1111" not in text
+
+
 def test_main_text_beside_the_largest_container():
     long = "".join(f"<p>{'words of the long text ' * 12}</p>" for _ in range(12))
     lines = main_text(f"<body><h1>Title</h1><div>{long}</div><div><h2>Last</h2><p>{'a closing remark ' * 5}</p></div></body>")
