@@ -11,9 +11,9 @@ import pytest
 from conftest import data_dir
 from marquee import film
 from marquee.functions.boosting import fit_boosted, predict_boosted
-from marquee.operators.boosted import BoostedModel, fit_exact, within_task_size
+from marquee.operators.boosted import MAX_ROWS_CONF, BoostedModel, fit_exact, within_task_size
 from marquee.operators.model import fit_regressor, load_model, model_version, predict, save_model
-from marquee.operators.tuning import best_params, grid_rows
+from marquee.operators.tuning import best_params, grid_rows, grid_search
 from marquee.plans import training
 
 
@@ -85,6 +85,23 @@ def test_tables_above_the_task_limit_are_sampled(spark):
     assert within_task_size(df, 20000, 20000) is df
 
 
+def test_search_measures_on_all_test_rows(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(k >= 400), float(x), float(x + e)) for k, (x, e) in enumerate(rng.normal(size=(480, 2)))]
+    blocks = spark.createDataFrame(rows, "block int, x double, y double")
+    grid = [{"param_id": k, "eta": 0.3, "gamma": 0, "max_depth": k} for k in (1, 2)]
+    search = lambda: {r["param_id"]: r["mae"] for r in grid_search(blocks, "y", ["x"], grid, [1], rounds=5).collect()}
+    x, y = (np.array([r[k] for r in rows]) for k in (1, 2))
+    expected = {k: abs(predict_boosted(fit_boosted(x[400:, None], y[400:], 0.3, 0, k, 5), x[:400, None]) - y[:400]).mean()
+                for k in (1, 2)}
+    assert search() == pytest.approx(expected)
+    spark.conf.set(MAX_ROWS_CONF, "100")
+    try:
+        assert search() == pytest.approx(expected)
+    finally:
+        spark.conf.unset(MAX_ROWS_CONF)
+
+
 def test_models_do_not_depend_on_partitioning(spark):
     rows = training.training_rows(spark, data_dir("sf0.001"))
     features = training.features_of(rows)
