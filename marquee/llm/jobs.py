@@ -10,8 +10,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import (benchmark_leaks, main_text, near_copies, pseudonyms, quality_cotraining, repeated_bytes,
-                         similar_vectors, source_mix, toxicity_grades)
+from marquee.llm import (benchmark_leaks, main_text, near_copies, phrases, pseudonyms, quality_cotraining,
+                         repeated_bytes, similar_vectors, source_mix, toxicity_grades)
 
 KEY_CONF = "spark.marquee.pseudonymKey"
 
@@ -77,3 +77,8 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the item and how much of it."""
     return benchmark_leaks.leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).select(
         "doc_id", "item_id", "score")
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
