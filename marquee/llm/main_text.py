@@ -33,25 +33,56 @@ ASIDE = frozenset("""aside button canvas dialog footer head iframe menu nav nosc
 svg template textarea title""".split())
 #: Words in class, id or role that mark an element as something other than main text.
 LABELS = frozenset("""ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-comments complementary contentinfo cookie cookies consent disqus footer form header login masthead menu modal nav
+comments complementary contentinfo cookie cookies consent disqus footer form login masthead menu modal nav
 navbar navigation newsletter notice notices notification pagination pager popup promo promoted promotion related
 replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that say where or how large an element is, and nothing about what it holds.
+PLACES = frozenset("""area bar block bottom box center column container content global group inner item left list main
+outer page panel post primary right secondary section site slot top unit wrap wrapper""".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _REGIONS = frozenset("article main".split())
 _CONTAINERS = _REGIONS | frozenset("body div section table tbody td tr".split())
 #: An open paragraph ends where one of these starts.
 _ENDS_PARAGRAPH = BLOCKS - frozenset("body html option legend caption td th tr tbody thead tfoot".split())
+#: Elements whose names say nothing: headings belong to their section, and pages and articles are named by topic.
+_UNNAMED = _HEADINGS | _REGIONS | frozenset("html body form".split())
+_NO_LETTERS = re.compile(r"[^a-z]+")
 _OPEN_END = re.compile(r"<[/!?]?[a-zA-Z][^<>]*\Z")
 _SPREAD = 1.5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "other", "header", "form")
+    """An open or closed element with what its ancestors say about it."""
 
-    def __init__(self, tag: str, parent: _Element | None, other: bool, header: bool):
-        self.tag, self.parent, self.other, self.header = tag, parent, other, header
+    __slots__ = ("tag", "parent", "other", "header", "form", "region", "heading")
+
+    def __init__(self, tag: str, parent: _Element | None, other: bool = False, header: bool = False):
+        self.tag, self.parent = tag, parent
+        self.other = other or bool(parent and parent.other)
+        self.header = header or bool(parent and parent.header)
         # The outermost form around the element, as forms don't nest.
         self.form: _Element | None = parent and parent.form or (self if tag == "form" else None)
+        #: The innermost article around the element, and whether a heading inside that article holds it.
+        self.region: _Element | None = self if tag in _REGIONS else parent and parent.region
+        self.heading = tag not in _REGIONS and (tag in _HEADINGS or bool(parent and parent.heading))
+
+
+def _named_aside(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether an element's names mark it as no main text, and whether they mark it as a header.
+
+    One telling class is enough.  Ids are often made from the heading of a
+    section, so an id has to consist of such words only.
+    """
+    if tag in _UNNAMED:
+        return False, False
+    aside = header = False
+    for name, value in attrs:
+        if name in ("class", "id", "role") and value:
+            words = [w for w in _NO_LETTERS.split(value.lower()) if w and (name != "id" or w not in PLACES)]
+            telling = [w in LABELS for w in words]
+            aside |= bool(words) and (all(telling) if name == "id" else any(telling))
+            header |= words == ["header"] if name == "id" else "header" in words
+    return aside, header
 
 
 class _Lines(HTMLParser):
@@ -60,7 +91,10 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, _Element]] = []
-        self.here = _Element("", None, False, False)
+        self.here = _Element("", None)
+        #: All elements, each after its parent, and how many of each tag are open.
+        self.elements = [self.here]
+        self.open: dict[str, int] = {}
         self.page_forms: set[_Element] = set()
         self.text: list[str] = []
         self.tags = 0
@@ -81,22 +115,25 @@ class _Lines(HTMLParser):
             if tag == "br":
                 self.text.append(" ")
             return
-        labels = {w for name, value in attrs if name in ("class", "id", "role") and value
-                  for w in re.split(r"[^a-z]+", value.lower())}
-        if tag in ("html", "body", "article", "main", "form"):
-            labels = set()
-        other = tag in ASIDE or tag == "label" and self.here.form is not None or not LABELS.isdisjoint(labels)
-        self.here = _Element(tag, self.here, self.here.other or other, self.here.header or tag == "header")
+        aside, header = _named_aside(tag, attrs)
+        aside |= tag in ASIDE or tag == "label" and self.here.form is not None
+        self.here = _Element(tag, self.here, aside, header or tag == "header")
+        self.elements.append(self.here)
+        self.open[tag] = self.open.get(tag, 0) + 1
         if tag in _REGIONS and self.here.form and not self.here.other:
             self.page_forms.add(self.here.form)
 
     def close_open(self, tag: str, within: frozenset) -> None:
         """Leave the innermost open ``tag`` unless one of ``within`` was opened since."""
+        if not self.open.get(tag):
+            return
         element = self.here
         while element.parent and element.tag != tag and element.tag not in within:
             element = element.parent
         if element.parent and element.tag == tag:
-            self.here = element.parent
+            while self.here is not element.parent:
+                self.open[self.here.tag] -= 1
+                self.here = self.here.parent
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -107,7 +144,8 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         # Of a header only the headings are text of the article.
-        if not self.here.other and (not self.here.header or self.in_heading()):
+        here = self.here
+        if not here.other and (not here.header or here.region and here.heading):
             self.text.append(data)
 
     def page_lines(self) -> list[tuple[str, int, _Element]]:
@@ -119,13 +157,6 @@ class _Lines(HTMLParser):
                 if form is None or form in self.page_forms or 2 * size > sum(sizes.values())}
         return [line for line in self.lines if line[2].form in kept]
 
-    def in_heading(self) -> bool:
-        element, heading = self.here, False
-        while element and element.tag not in _REGIONS:
-            heading |= element.tag in _HEADINGS
-            element = element.parent
-        return heading and element is not None
-
 
 def smooth(values: np.ndarray, spread: float = _SPREAD) -> np.ndarray:
     """Gaussian mean over neighbouring lines, with less weight missing at the ends."""
@@ -148,35 +179,28 @@ def content_threshold(values: np.ndarray) -> float:
         low, high = means
 
 
-def _depth(element: _Element) -> int:
-    depth = 0
-    while element.parent:
-        element, depth = element.parent, depth + 1
-    return depth
-
-
-def _region(lines: list[tuple[str, int, _Element]]) -> _Element:
+def _region(lines: list[tuple[str, int, _Element]], elements: list[_Element]) -> _Element:
+    """The article around all content lines, or else the innermost container that holds them."""
     ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     smoothed = smooth(ratios)
     content = smoothed >= content_threshold(smoothed)
     for k in range(len(lines) - 2, -1, -1):
         content[k] |= content[k + 1] and lines[k][2].tag in _HEADINGS
     held: dict[_Element, int] = {}
-    total = 0
     for (text, _, element), wanted in zip(lines, content):
         if wanted:
-            total += len(text)
-            while element:
-                held[element] = held.get(element, 0) + len(text)
-                element = element.parent
-    holders = [e for e, size in held.items() if e.parent is None or e.tag in _CONTAINERS and size == total]
-    region = max(holders, key=_depth)
-    outer = region
-    while outer:
-        if outer.tag in _REGIONS:
-            return outer
-        outer = outer.parent
-    return region
+            held[element] = held.get(element, 0) + len(text)
+    total = sum(held.values())
+    region = elements[0]
+    # Children come after their parents, so the first container found with everything in it is the innermost.
+    for element in reversed(elements):
+        size = held.get(element, 0)
+        if size == total and (element.tag in _CONTAINERS or not element.parent):
+            region = element
+            break
+        if size and element.parent:
+            held[element.parent] = held.get(element.parent, 0) + size
+    return region.region or region
 
 
 def main_text(html: str | None) -> str:
@@ -188,13 +212,11 @@ def main_text(html: str | None) -> str:
     lines = parser.page_lines()
     if not lines:
         return ""
-    region, kept = _region(lines), []
-    for text, _, element in lines:
-        while element and element is not region:
-            element = element.parent
-        if element:
-            kept.append(text)
-    return "\n".join(kept)
+    region, inside = _region(lines, parser.elements), set()
+    for element in parser.elements:
+        if element is region or element.parent in inside:
+            inside.add(element)
+    return "\n".join(text for text, _, element in lines if element in inside)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

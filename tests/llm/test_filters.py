@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,27 @@ def test_main_text_inside_a_form():
     assert main_text(f"<article><p>{text}</p><form>{controls}<p>Write to us</p></form></article>") == text.strip()
 
 
+def test_main_text_keeps_sections_named_by_their_topic():
+    text = "words of the text " * 20
+    page = (f'<body><div class="site-header"><h1>Our site</h1></div><article><div class="entry-header"><h1>Headline</h1>'
+            f'<p>By someone</p></div><p>{text}</p><h2 id="related-work">Related work</h2><p>{text}</p>'
+            f'<h2 id="search-methods" class="promo">Methods</h2><section id="search-algorithms"><p>Search {text}</p></section>'
+            '<section id="comments"><p>Nice article!</p></section><div id="ad-slot-3">Buy</div>'
+            '<div class="box social">Share this</div></article><div id="sidebar-left">More</div></body>')
+    plain = text.strip()
+    assert main_text(page).split("\n") == ["Headline", plain, "Related work", plain, "Methods", f"Search {plain}"]
+
+
+def test_main_text_of_very_deep_and_very_long_pages():
+    """Time grows with the page, not with its depth times its length."""
+    start = time.perf_counter()
+    depth = 16_000
+    assert main_text("<div><p>some words of text</p>" * depth).count("\n") == depth - 1
+    assert main_text("<b>" * depth + "words" + "</i></section>" * depth) == "words"
+    assert len(main_text(f"<article><p>{'word ' * 1_000_000}</p></article>")) == 4_999_999
+    assert time.perf_counter() - start < 10
+
+
 def test_main_text(spark):
     page = ('<html><head><title>No</title><script>if (a<b) "</p>"</script></head><body class="menu"><nav><a>Home</a></nav>'
             '<div class="ad">Buy</div><article><header><h1>A &amp; B</h1><p>By someone</p></header><p>Sh.</p>'
