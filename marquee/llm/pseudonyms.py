@@ -28,16 +28,22 @@ _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # to 2099-12-
 _VALUES = re.compile(r"""
     (?P<email>(?<![^\s@<>"'(),;:|])[^\s@<>"'(),;:|]+@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
   | (?<![\w.])(?:
-        (?P<date>(?:19|20)\d\d[-/]\d\d[-/]\d\d|\d\d[-/.]\d\d[-/.](?:19|20)\d\d)(?![\w-])
+        (?P<date>(?:19|20)\d\d[-/]\d\d[-/]\d\d|\d\d[-/.]\d\d[-/.](?:19|20)\d\d)(?:(?![\w-])|(?=T\d\d))
       | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
       | (?P<secret>(?=[0-9]*[a-f])[0-9a-f]{32,}|(?=[0-9]*[A-F])[0-9A-F]{32,})(?!\w)
       | (?P<iban>[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
       | (?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])
-      | (?P<card>\d(?:[ -]?\d){12,18})(?!\w)
       | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}
-                 |\d{3}[.-]\d{3}[.-]\d{4})(?!\w)
+                 |\d{3}[.-]\d{3}[.-]\d{4}(?!-))(?!\w)
+      | (?P<card>\d(?:[ -]?\d){12,18})(?!\w)
     )""", re.VERBOSE)
+#: First digits of the card brands and the lengths of their numbers, the usual one first.
+_CARD_LENGTHS = {"4": (16, 13, 19), "51": (16,), "52": (16,), "53": (16,), "54": (16,), "55": (16,), "22": (16,),
+                 "23": (16,), "24": (16,), "25": (16,), "26": (16,), "27": (16,), "34": (15,), "37": (15,),
+                 "30": (14, 16), "36": (14, 16), "38": (14, 16), "39": (14, 16), "35": (16,), "60": (16, 19),
+                 "62": (16, 17, 18, 19), "64": (16, 19), "65": (16, 19)}
 _ANY = re.compile(r"[0-9@]")
+_FIRST_PART = re.compile(r"[A-Z]*\d+|.", re.DOTALL)
 _IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21
 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26
 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25
@@ -103,12 +109,17 @@ def _refill(pattern: str, characters: str) -> str:
     return "".join(next(new) if c.isalnum() else c for c in pattern)
 
 
-def _card(value: str, permute: Permutation) -> str:
-    # The check digit keeps its distance from the right one, so valid numbers stay valid.
-    digits = re.sub(r"\D", "", value)
-    body = permute.text(digits[:-1])
-    check = (luhn_sum(digits) - luhn_sum(body + "0")) % 10
-    return _refill(value, body + str(check))
+def _card(value: str, permute: Permutation) -> str | None:
+    """The new number for the card number that ``value`` starts with; digits after it are left off."""
+    ends = {len(re.sub(r"\D", "", value[:i])): i for i in range(1, len(value) + 1)
+            if value[i - 1].isdigit() and not value[i:i + 1].isdigit()}
+    brand = next((b for b in (value[:1], re.sub(r"\D", "", value)[:2]) if b in _CARD_LENGTHS), None)
+    for size in _CARD_LENGTHS.get(brand, ()):
+        digits = re.sub(r"\D", "", value[:ends.get(size, 0)])
+        if digits and luhn_sum(digits) % 10 == 0:
+            body = brand + permute.text(digits[len(brand):-1])
+            return _refill(value[:ends[size]], f"{body}{-luhn_sum(body + '0') % 10}")
+    return None
 
 
 def _date(value: str, permute: Permutation) -> str | None:
@@ -176,10 +187,10 @@ class Pseudonyms:
                 out += text[done:match.start()], new
                 found += 1
                 # New values are as long as the old ones; what follows a shorter one is searched too.
-                done = place = match.start() + len(new) if kind == "iban" else match.end()
+                done = place = match.start() + len(new)
             else:
-                # Other values may follow in the words that only looked like part of an IBAN.
-                place = match.start() + 4 if kind == "iban" else match.end()
+                # Other values may follow in what only looked like part of this one.
+                place = _FIRST_PART.match(text, match.start()).end()
         return "".join(out) + text[done:], found
 
 
@@ -187,9 +198,9 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     """``docs`` with the personal values in ``text_col`` replaced, all other columns unchanged.
 
     Replaced are e-mail addresses (all but the top-level domain), IPv4
-    addresses, card and account numbers of 13 to 19 digits, IBANs with valid
-    check digits, social security and phone numbers, calendar dates from 1900
-    to 2099, and hexadecimal secrets of 32 characters or more.  What only
+    addresses, card numbers of the known brands and IBANs, both with valid check
+    digits, social security and phone numbers, calendar dates from 1900
+    to 2099 (a time after them stays), and hexadecimal secrets of 32 characters or more.  What only
     looks like one, such as an address part over 255 or a month 13, stays.
     Null texts stay null.  ``count_col`` adds the number of values replaced.
     Whoever holds ``key`` can link values of other texts to these, so it

@@ -111,6 +111,27 @@ def test_pseudonyms_keep_format_links_and_checks(spark):
     assert [tuple(r) for r in rows] == [(1, new, 5), (2, None, 5), (3, "", 5)]
 
 
+def test_only_valid_card_numbers_are_replaced_alike_everywhere():
+    # Made-up numbers: a common example card, a timestamp, a book number and digits without a right check digit.
+    change = Pseudonyms(b"key")
+    alone, found = change("4111 1111 1111 1111")
+    assert found == 1 and alone[0] == "4" and luhn_sum(alone.replace(" ", "")) % 10 == 0 and "1111 1111" not in alone
+    plain = alone.replace(" ", "")
+    for text in ("card {} 12 people", "{} 2024", "12 {}", "{}-3", "({})", "no. 7 {} {}"):
+        assert change(text.replace("{}", "4111 1111 1111 1111"))[0] == text.replace("{}", alone)
+        assert change(text.replace("{}", "4111111111111111"))[0] == text.replace("{}", plain)
+    for text in ("at 1700000000000 ms", "978-3-16-148410-0", "4111 1111 1111 1112", "9807915762804490", "1" * 500):
+        assert change(text) == (text, 0)
+    assert len({change(f"411111111111{k:04d}")[0] for k in range(2000)}) == 2000
+
+
+def test_dates_before_times():
+    # Made-up birthday.
+    change = Pseudonyms(b"key")
+    day = change("1990-05-06")[0]
+    assert day != "1990-05-06" and change("born 1990-05-06T10:00:00Z.") == (f"born {day}T10:00:00Z.", 1)
+
+
 def test_ibans_before_other_words():
     # Made-up account and card numbers in the usual example formats.
     change = Pseudonyms(b"key")
