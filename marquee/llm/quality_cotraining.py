@@ -1,15 +1,18 @@
 """Document quality from two classifiers that teach each other.
 
 One classifier sees the text, the other only what is known about the page
-(language, source, length).  In each round both label unlabelled documents,
-and the labels one is sure of become training rows of the other.  In the end
-both are calibrated on labelled rows neither has seen, which also decides how
-much each counts, and together they score all documents.
+(language, source, length).  In each round both label all unlabelled
+documents, and the labels one is sure of become training rows of the other.
+Spark adds up what those rows contribute to the next fit, so their number has
+no limit.  In the end both are calibrated on labelled rows neither has seen,
+which also decides how much each counts, and together they score all
+documents.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.labelled import labelled_rows, sampled_ids
+from marquee.llm.labelled import labelled_rows
+from marquee.llm.storage import stored
 
 _PLACES = 48
 _BYTE_CLASS = np.zeros(256, np.int64)
@@ -64,24 +68,33 @@ class Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Logistic:
-        middle, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-        rows = np.hstack([(x - middle) / scale, np.ones((len(x), 1))])
-        weights, ridge = np.zeros(rows.shape[1]), np.full(rows.shape[1], penalty)
-        ridge[-1] = 1e-3
+    def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
+        model = cls(x.mean(axis=0), x.std(axis=0) + 1e-6, np.zeros(x.shape[1] + 1))
         for _ in range(30):
-            p = _sigmoid(rows @ weights)
-            slope = rows.T @ (p - y) + ridge * weights
-            curve = (rows * (p * (1 - p))[:, None]).T @ rows + np.diag(ridge)
-            step = np.linalg.solve(curve, slope)
-            weights -= step * min(1.0, 5 / (np.abs(step).max() + 1e-9))
-            if np.abs(step).max() < 1e-6:
+            model, moved = model.improved(*model.slope_and_curve(x, y))
+            if moved < 1e-6:
                 break
-        return cls(middle, scale, weights)
+        return model
 
-    def logit(self, x: np.ndarray) -> np.ndarray:
+    def rows(self, x: np.ndarray) -> np.ndarray:
         # Values far outside the training range count as its edge.
-        return np.clip((x - self.middle) / self.scale, -8, 8) @ self.weights[:-1] + self.weights[-1]
+        return np.hstack([np.clip((x - self.middle) / self.scale, -8, 8), np.ones((len(x), 1))])
+
+    def logit(self, x: np.ndarray) -> np.ndarray:
+        return self.rows(x) @ self.weights
+
+    def slope_and_curve(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the rows add to the first and second derivative of the loss; sums over parts of the rows add up."""
+        rows = self.rows(x)
+        p = _sigmoid(rows @ self.weights)
+        return rows.T @ (p - y), (rows * (p * (1 - p))[:, None]).T @ rows
+
+    def improved(self, slope: np.ndarray, curve: np.ndarray, penalty: float = 1.0) -> tuple[Logistic, float]:
+        """The model after one Newton step, and the step's largest part."""
+        ridge = np.append(np.full(len(slope) - 1, penalty), 1e-3)
+        step = np.linalg.solve(curve + np.diag(ridge), slope + ridge * self.weights)
+        moved = float(np.abs(step).max())
+        return Logistic(self.middle, self.scale, self.weights - step * min(1.0, 5 / (moved + 1e-9))), moved
 
 
 @dataclass
@@ -95,27 +108,70 @@ class QualityModel:
         return _sigmoid(a), _sigmoid(b), _sigmoid(self.both.logit(np.column_stack([a, b])))
 
 
-def cotrain(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int = 4, sure: float = 0.97) -> QualityModel:
-    """Fit on rows of both views; ``label`` is 0, 1 or -1 (unlabelled)."""
-    known = np.flatnonzero(label >= 0)
-    held, taught = known[::4], np.setdiff1d(known, known[::4])
-    free = np.flatnonzero(label < 0)
-    views, models = (text, page), [None, None]
-    lessons = [np.empty(0, np.int64), np.empty(0, np.int64)], [np.empty(0), np.empty(0)]
+def sure_above(p: np.ndarray, right: np.ndarray, sure: float) -> float:
+    """The lowest ``p`` from which on a share ``sure`` of labelled rows is right, with one more error assumed."""
+    order = np.argsort(-p, kind="stable")
+    share = np.cumsum(right[order]) / (np.arange(len(p)) + 2)
+    enough = np.flatnonzero(share >= sure)
+    return float(p[order][enough[-1]]) if len(enough) else np.inf
+
+
+def _lessons(teachers: list[Logistic], borders: list[tuple[float, float]], pupils: list[Logistic]):
+    """Sums, per view, over the documents that the other view's teacher is sure of: their number, slope and curve."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = [np.zeros(1 + len(m.weights) * (1 + len(m.weights))) for m in pupils]
+        for batch in batches:
+            if not len(batch):
+                continue
+            views = [np.stack(batch[name]) for name in ("text", "page")]
+            for k, pupil in enumerate(pupils):
+                p = _sigmoid(teachers[1 - k].logit(views[1 - k]))
+                bad, good = borders[1 - k]
+                certain = (p >= good) | (p <= bad)
+                slope, curve = pupil.slope_and_curve(views[k][certain], (p[certain] >= good).astype(float))
+                sums[k] += np.concatenate([[certain.sum()], slope, curve.ravel()])
+        joined = np.concatenate(sums)
+        yield pd.DataFrame({"place": np.arange(len(joined)), "amount": joined})
+    return run
+
+
+def cotrain(text: np.ndarray, page: np.ndarray, label: np.ndarray, free: DataFrame, rounds: int = 3, steps: int = 2,
+            sure: float = 0.95) -> QualityModel:
+    """Fit on labelled rows of both views and on the unlabelled documents ``free`` (``text`` and ``page`` features).
+
+    Each round takes ``steps`` passes over ``free``.  A classifier labels only
+    documents that it scores as high, or as low, as labelled rows it has not
+    seen and of which it gets a share ``sure`` right; one that is never so
+    good only learns.  However many documents the classifiers label for each
+    other, those count at most as much as the labelled rows.
+    """
+    held = np.arange(len(label)) % 4 == 0
+    views, label = (text, page), label.astype(float)
+    models = [Logistic.fit(view[~held], label[~held]) for view in views]
     for _ in range(rounds):
-        for k, view in enumerate(views):
-            rows = np.concatenate([taught, lessons[0][k]])
-            models[k] = Logistic.fit(view[rows], np.concatenate([label[taught], lessons[1][k]]))
-        for k, view in enumerate(views):
-            p = _sigmoid(models[k].logit(view[free])) if len(free) else np.empty(0)
-            certain = (p >= sure) | (p <= 1 - sure)
-            lessons[0][1 - k], lessons[1][1 - k] = free[certain], (p[certain] >= 0.5).astype(float)
+        teachers, borders = models, []
+        for view, model in zip(views, models):
+            p = _sigmoid(model.logit(view[held]))
+            borders.append((1 - sure_above(1 - p, label[held] == 0, sure), sure_above(p, label[held] == 1, sure)))
+        for _ in range(steps):
+            sums = free.mapInPandas(_lessons(teachers, borders, models), "place int, amount double").groupBy("place").agg(
+                F.sum("amount").alias("amount")).toPandas().sort_values("place")["amount"].to_numpy()
+            improved = []
+            for view, model in zip(views, models):
+                size = len(model.weights)
+                own, sums = sums[:1 + size * (1 + size)], sums[1 + size * (1 + size):]
+                slope, curve = model.slope_and_curve(view[~held], label[~held])
+                if len(own) and own[0]:
+                    share = min(1.0, (~held).sum() / own[0])
+                    slope, curve = slope + share * own[1:1 + size], curve + share * own[1 + size:].reshape(size, size)
+                improved.append(model.improved(slope, curve)[0])
+            models = improved
     logits = np.column_stack([m.logit(v[held]) for m, v in zip(models, views)])
-    return QualityModel(*models, Logistic.fit(logits, label[held].astype(float)))
+    return QualityModel(*models, Logistic.fit(logits, label[held]))
 
 
 def _views(lang_col: str, source_col: str, size_col: str, text_col: str):
-    @F.pandas_udf("text array<double>, page array<double>")
+    @F.pandas_udf("text array<float>, page array<float>")
     def views(text: pd.Series, lang: pd.Series, source: pd.Series, size: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"text": [text_view(t) for t in text],
                              "page": [page_view(*x) for x in zip(lang, source, size)]})
@@ -125,17 +181,18 @@ def _views(lang_col: str, source_col: str, size_col: str, text_col: str):
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
                 text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-                size_col: str = "n_chars", most_labelled: int = 8000, most_unlabelled: int = 8000) -> QualityModel | None:
-    """Fit on at most ``most_labelled`` labelled and ``most_unlabelled`` other documents; None without both labels."""
+                size_col: str = "n_chars", most_labelled: int = 8000) -> QualityModel | None:
+    """Fit on at most ``most_labelled`` labelled documents and on all others; None without both labels."""
+    docs = docs.select(*{id_col, text_col, lang_col, source_col, size_col})
     views = _views(lang_col, source_col, size_col, text_col).alias("v")
-    known = labelled_rows(docs, labels, label_col, id_col, most_labelled).select("label", views)
-    others = sampled_ids(docs.select(id_col).join(labels.select(id_col), id_col, "left_anti"), id_col, most_unlabelled, 2)
-    free = docs.join(F.broadcast(others.distinct()), id_col).select(F.lit(-1).alias("label"), views)
-    rows = known.unionByName(free).select("label", "v.text", "v.page").toPandas()
+    rows = labelled_rows(docs, labels, label_col, id_col, most_labelled).select("label", views).select(
+        "label", "v.text", "v.page").toPandas()
     if not {0, 1} <= set(rows["label"]):
         return None
     rows = rows.iloc[np.argsort([zlib.crc32(np.asarray(t).tobytes()) for t in rows["text"]], kind="stable")]
-    return cotrain(np.stack(rows["text"]), np.stack(rows["page"]), rows["label"].to_numpy())
+    free = docs.select(id_col, views).join(labels.where(F.col(label_col).isNotNull()).select(id_col), id_col, "left_anti")
+    return cotrain(np.stack(rows["text"]), np.stack(rows["page"]), rows["label"].to_numpy(),
+                   stored(free.select("v.text", "v.page")))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

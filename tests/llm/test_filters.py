@@ -54,6 +54,7 @@ def test_scoring_without_labels_and_with_odd_rows(spark):
     some = spark.createDataFrame([(k, k % 2, k % 2) for k in range(40)] + [(None, 1, 1)], none.schema)
     more = docs.unionByName(spark.createDataFrame(
         [(k, "good words here" if k % 2 else "### ###", "en", "s", 9, "d") for k in range(40)], docs.schema))
+    more = more.withColumn("label", F.lit("x")).withColumn("quality", F.lit("y")).withColumn("v", F.lit("z"))
     assert score_quality(more, some).count() == grade_toxicity(more, some).count() == 43
 
 
