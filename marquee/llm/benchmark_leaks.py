@@ -1,14 +1,15 @@
 """Benchmark items that leaked into documents, whole, in part or with edits.
 
-Every word n-gram that a document shares with an item is a seed, however
-common it is, so neither edits spread over an item nor thousands of copies of
-it hide one.  Around the seeds a Smith-Waterman alignment of words scores how
-much of the item the document holds; passages that lack too many of the item's
-words to reach the threshold are not aligned.
+Seeds are an item's rarest word n-grams among those that documents hold at all:
+a few from every stretch of the item, none overlapping another, so that one
+edit spoils one seed at most.  A document that holds two seeds about as far
+apart as the item does is a candidate, and a Smith-Waterman alignment of words
+around them scores how much of the item it holds.
 """
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 
@@ -21,6 +22,8 @@ from marquee.llm.storage import stored
 from marquee.llm.words import ngram_hashes, word_hashes
 
 _FILTER_BITS = 1 << 24
+#: Words to a stretch of an item, and seeds taken from each.
+_STRETCH, _SEEDS = 12, 4
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -53,6 +56,24 @@ def _gram_rows(n: int, wanted: np.ndarray | None = None):
     return run
 
 
+def _rarest(held: pd.DataFrame, n: int) -> pd.DataFrame:
+    """Up to ``_SEEDS`` of the rarest n-grams of each stretch of one item that don't overlap."""
+    taken: list[int] = []
+    room = dict.fromkeys(held["place"] // _STRETCH, _SEEDS)
+    order = np.lexsort((held["place"], held["found"]))
+    rows = [k for k in order if _take(int(held["place"].iloc[k]), n, taken, room)]
+    return held.iloc[rows][["key", "place", "gram"]].assign(seeds=len(rows))
+
+
+def _take(place: int, n: int, taken: list[int], room: dict[int, int]) -> bool:
+    k = bisect.bisect(taken, place)
+    free = room[place // _STRETCH] > 0 and all(abs(place - other) >= n for other in taken[max(0, k - 1):k + 1])
+    if free:
+        taken.insert(k, place)
+        room[place // _STRETCH] -= 1
+    return free
+
+
 def _bit_filter(grams: DataFrame) -> np.ndarray:
     """A fixed two-megabyte bitmap of the n-grams' low bits, whatever their number."""
     slot = F.col("gram").bitwiseAND(_FILTER_BITS - 1)
@@ -134,10 +155,20 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     item_grams = stored(items.select("key", F.col("item").alias("text")).mapInPandas(_gram_rows(gram), schema))
     shared = stored(docs.select("key", "text").mapInPandas(_gram_rows(gram, _bit_filter(item_grams)), schema))
 
-    seeds = item_grams.select(F.col("key").alias("item_key"), "gram", F.col("place").alias("item_place"))
-    near = (shared.join(seeds, "gram").groupBy("key", "item_key")
-            .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
+    counts = shared.groupBy("gram").agg(F.count("*").alias("found"))
+    seeds = stored(item_grams.join(counts, "gram").groupBy("key").applyInPandas(
+        lambda held: _rarest(held, gram), "key long, place long, gram long, seeds int"))
+    near = (shared.join(seeds.select(F.col("key").alias("item_key"), "gram", "seeds", F.col("place").alias("item_place")), "gram")
+            .groupBy("key", "item_key").agg(F.max("seeds").alias("seeds"), F.array_sort(F.collect_list(
+                F.struct((F.col("place") - F.col("item_place")).alias("shift"), "item_place"))).alias("hits"))
             .join(items.select(F.col("key").alias("item_key"), "item_id", "item"), "item_key"))
+    # Items with few seeds may be left with a single one after edits.
+    slack = F.size(F.split("item", r"\s+")) / 2 + 2
+    together = F.exists(F.sequence(F.lit(1), F.size("hits") - 1), lambda k: (
+        F.get("hits", k)["shift"] - F.get("hits", k - 1)["shift"] <= slack)
+        & (F.get("hits", k)["item_place"] != F.get("hits", k - 1)["item_place"]))
+    near = stored(near.where((F.col("seeds") <= _SEEDS) | (F.size("hits") > 1) & together)
+                  .select("key", "item_id", "item", F.array_distinct("hits.shift").alias("shifts")))
     # Texts join last, so each moves at most once however many items it shares n-grams with.
     return (docs.join(near, "key")
             .select("key", "text", "item_id", "item", "shifts")

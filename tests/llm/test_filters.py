@@ -6,10 +6,11 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm.benchmark_leaks import drop_leaks, leaked_items
+from marquee.llm.benchmark_leaks import alignment_score, drop_leaks, leaked_items
 from marquee.llm.main_text import extract_main_text, main_text
 from marquee.llm.pseudonyms import Permutation, Pseudonyms, luhn_sum, pseudonymise
 from marquee.llm.quality_cotraining import score_quality
@@ -58,6 +59,35 @@ def test_scoring_without_labels_and_with_odd_rows(spark):
     assert score_quality(more, some).count() == grade_toxicity(more, some).count() == 43
 
 
+def test_leaks_match_aligning_every_document_with_every_item(spark):
+    """Made-up items in text with natural word frequencies; a third of the documents hold an edited copy."""
+    rng = random.Random(9)
+    vocabulary = [words(rng, 1) for _ in range(3000)]
+    common = [1 / k for k in range(1, 3001)]
+    prose = lambda count: rng.choices(vocabulary, common, k=count)
+    items = [prose(rng.randint(12, 60)) for _ in range(40)]
+    docs = []
+    for k in range(450):
+        text = prose(rng.randint(5, 150))
+        if k % 3 == 0:
+            copy = []
+            for word in items[rng.randrange(5) if k % 2 else k % 40]:
+                change = rng.random() / rng.choice([0.05, 0.1, 0.2])
+                copy += [] if change < 0.3 else [rng.choice(vocabulary)] if change < 0.8 else [word, "new"] if change < 1 else [word]
+            text[len(text) // 2:len(text) // 2] = copy
+        docs.append(text)
+    wanted = set()
+    numbers = {w: i for i, w in enumerate({*vocabulary, "new"})}
+    coded = [np.array([numbers[w] for w in text]) for text in docs]
+    for i, item in enumerate(items):
+        item = np.array([numbers[w] for w in item])
+        wanted |= {(d, i) for d, text in enumerate(coded) if alignment_score(item, text) >= 0.5 * len(item)}
+    frame = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in leaked_items(frame, bench).collect()}
+    assert found <= wanted and len(wanted) > 100 and len(found) >= 0.95 * len(wanted)
+
+
 def test_leaks_whole_edited_and_none(spark):
     rng = random.Random(2)
     items = [(k, words(rng, 30)) for k in range(20)] + [(50, None), (51, ""), (52, "one two")]
