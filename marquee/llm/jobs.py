@@ -70,7 +70,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 400-byte strings that occur more than once."""
-    return repeated_bytes.remove_repeated_strings(table(spark, data_dir, "documents"), length=400)
+    return repeated_bytes.remove_repeated_strings(table(spark, data_dir, "documents"), length=400, with_text=True)
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

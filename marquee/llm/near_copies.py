@@ -9,7 +9,7 @@ again.  What remains is confirmed on the full shingle sets.
 
 Buckets of any size are handled without pairing up their members: identical
 sets are merged first, every member is compared with one hub, and only
-members still outside the hub's component are compared further.
+members still outside their bucket's largest component are compared further.
 """
 
 from __future__ import annotations
@@ -177,9 +177,11 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     for bits in (int(2 * _SAMPLES * (1 - percent / 100)), limit):
         joined = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
-        mixed = joined.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                             F.count("*").alias("n")).where("x < y and n > 2")
-        open_members = stored(joined.join(mixed.select("bucket"), "bucket"))
+        largest = (joined.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("all"))
+            .where("parts > 1 and all > 2").select("bucket", F.col("most.component").alias("largest")))
+        open_members = stored(joined.join(stored(largest), "bucket")
+                              .withColumn("outside", F.col("component") != F.col("largest")).drop("largest"))
         if open_members.isEmpty():
             break
         found = _confirm(_open_pairs(open_members, sketches, sets, bits, percent), sets, percent)
@@ -197,6 +199,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def _open_pairs(members: DataFrame, sketches: DataFrame, sets: DataFrame, bits: int, percent: int) -> DataFrame:
     """Pairs (a, b) of bucket members in different components that may be similar enough.
 
+    At least one of the two is outside the bucket's largest component, so a few
+    outsiders don't make thousands of copies meet each other.
+
     Two parity bitmaps of whole sets differ in at most as many bits as the
     sets have shingles apart, so this bound never loses a link, and for all
     but very long texts it leaves hardly any pair below the similarity.
@@ -204,10 +209,10 @@ def _open_pairs(members: DataFrame, sketches: DataFrame, sets: DataFrame, bits:
     known = stored(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                    .mapInPandas(_set_parities, "doc_id long, size long, parity array<long>").join(sketches, "doc_id"))
     placed = members.join(known, "doc_id")
-    side = lambda p: placed.select("bucket", F.col("doc_id").alias(p), *(
-        F.col(c).alias(f"{p}_{c}") for c in ("component", "sketch", "hub", "size", "parity")))
-    return (side("a").join(side("b"), "bucket")
-            .where("a < b and a_component <> b_component and a <> a_hub")
+    side = lambda p: placed.where("doc_id <> hub").select("bucket", F.col("doc_id").alias(p), *(
+        F.col(c).alias(f"{p}_{c}") for c in ("component", "outside", "sketch", "size", "parity")))
+    return (side("a").where("a_outside").join(side("b"), "bucket")
+            .where("a_component <> b_component and (a < b or not b_outside)")
             .where(_differing_bits("sketch", SKETCH_WORDS) <= bits)
             .where((100 + percent) * _differing_bits("parity", _PARITY_WORDS)
                    <= (100 - percent) * (F.col("a_size") + F.col("b_size")))

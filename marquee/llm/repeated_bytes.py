@@ -190,8 +190,8 @@ def _remove(length: int, with_text: bool):
                 if spans is not None:
                     kept, stretches = remove_strings(text, *_unpack(np.asarray(spans, np.int64)), length)
                 rows.append((doc_id, len(text), len(text) - len(kept), stretches, hashlib.sha256(kept).hexdigest(),
-                             *([kept] if with_text else [])))
-            yield pd.DataFrame(rows, columns=_RESULT + ["kept"] * with_text)
+                             *([kept.decode(errors="ignore")] if with_text else [])))
+            yield pd.DataFrame(rows, columns=_RESULT + ["text"] * with_text)
     return run
 
 
@@ -199,7 +199,7 @@ def _shared_parts(kinds: DataFrame, length: int) -> DataFrame:
     """Spans of the parts of runs whose core another run with the same anchor holds too."""
     parts = kinds.select("anchor", (F.col("n") == 1).alias("single"), "first.row_key", "first.span", "first.place",
                          F.posexplode(F.array(*(f"first.{c}" for c in _CORES))).alias("part", "core")).where("core <> 0")
-    found_twice = parts.groupBy("anchor", "part", "core").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    found_twice = stored(parts.groupBy("anchor", "part", "core").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
     first, last = F.shiftright("span", 32), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF))
     nearest = first + F.col("place") - F.col("part") * _part_width(length)
     return parts.join(found_twice, ["anchor", "part", "core"], "left_semi").select(
@@ -217,7 +217,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     removed from each of them.  Returns one row per input row: ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (stretches removed) and
     ``kept_sha256`` (of the remaining bytes), and with ``with_text`` also
-    ``kept``, the remaining bytes.  Other columns of ``docs`` are ignored.
+    ``text``, what remains, without characters that lost some of their bytes.
+    Other columns of ``docs`` are ignored.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     source = source.withColumn("row_key", F.xxhash64("doc_id", "text"))
@@ -226,9 +227,10 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         + "".join(f", {c} array<int>" for c in _CORES))))
     runs = scanned.select("row_key", F.inline(F.arrays_zip("span", "place", "anchor", "content", *_CORES)))
 
-    shared = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
-                                         F.max("content").alias("high"))
-              .where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike")))
+    # Counts are stored before they are joined: a join that reads plain shuffles can be split where one key is frequent.
+    shared = stored(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
+                                               F.max("content").alias("high"))
+                    .where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike")))
     shared_runs = stored(runs.join(shared, "anchor"))
     # Runs alike in content count once; the first of each kind stands for all of them.
     kinds = stored(shared_runs.where("not alike").groupBy("anchor", "content").agg(
@@ -240,7 +242,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     strings = stored(source.join(edges, "row_key")
                      .select("row_key", "text", F.col("edge.span").alias("spans"), F.col("edge.single").alias("single"))
                      .mapInPandas(_count_strings(length), "string long, row_key long, start long, single boolean"))
-    seen_again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    seen_again = stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"))
     starts = strings.where("single").join(seen_again, "string", "left_semi").select(
         "row_key", (F.shiftleft("start", 32) + F.col("start")).alias("span"))
 
@@ -248,4 +250,4 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         F.collect_set("span").alias("spans"))
     kinds_of_result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return source.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInPandas(
-        _remove(length, with_text), kinds_of_result + ", kept binary" * with_text)
+        _remove(length, with_text), kinds_of_result + ", text string" * with_text)

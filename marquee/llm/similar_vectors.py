@@ -26,7 +26,8 @@ from marquee.llm.components import components, smallest_reachable
 from marquee.llm.storage import stored
 
 _SAMPLE = 8_000
-_BLOCK = 4096
+#: Vectors to a block, and how many numbers they may hold: every vector moves once for each block it meets.
+_BLOCK, _BLOCK_NUMBERS = 16_384, 1 << 23
 _INTERVALS = 512
 _ROWS_AT_ONCE = 256
 _STEP = 24
@@ -162,7 +163,8 @@ def _links_of_length(same: DataFrame, dims: int, count: int, threshold: float) -
                        .limit(2 * _SAMPLE).toPandas()["packed"], dims) if count > 2 else np.eye(dims)
     axes = principal_axes(sample) if len(sample) > 1 else np.eye(dims)
     leading = np.sort(sample @ axes[:, 0])
-    intervals = min(_INTERVALS, math.ceil(count / _BLOCK))
+    block = max(1, min(_BLOCK, _BLOCK_NUMBERS // dims))
+    intervals = min(_INTERVALS, math.ceil(count / block))
     borders = np.unique(np.quantile(leading, np.arange(1, intervals) / intervals)) if intervals > 1 else np.empty(0)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,7 +179,7 @@ def _links_of_length(same: DataFrame, dims: int, count: int, threshold: float) -
                                                   F.max("leading").alias("high")).collect())
     # Unit vectors with this cosine are at most so far apart along any axis.
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
-    parts = [math.ceil(s["n"] / _BLOCK) for s in spans]
+    parts = [math.ceil(s["n"] / block) for s in spans]
     offset = np.concatenate([[0], np.cumsum(parts)])
     layout = []
     for k, span in enumerate(spans):
