@@ -1,8 +1,8 @@
 """Exact-split boosted trees on Spark: fit inside a task, score in Arrow batches.
 
-Training rows for one model go to one task (a single group of
-``applyInPandas``).  A table above the row bound of one task is sampled down
-to it by a hash of each row, before any data moves.  Rows are put in a fixed
+A table small enough for one task is fitted there, which takes seconds where a
+distributed fit takes a job per tree level; larger ones are fitted on all
+their rows by :mod:`marquee.operators.histogram_trees`.  Rows are put in a fixed
 order before fitting, so neither partitioning nor arrival order changes a
 model.  The fitted model is a small list of trees (bounded by rounds and
 depth) returned as one JSON row.  Scoring is a pandas UDF over Arrow batches
@@ -87,18 +87,6 @@ def max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS)))
 
 
-def within_task_size(df: DataFrame, n: int, limit: int) -> DataFrame:
-    """``df`` unchanged up to ``limit`` rows in one task, else a sample of about ``limit`` of its ``n`` rows.
-
-    A row's own values decide whether it is in the sample, so every run over
-    the same rows trains on the same sample.
-    """
-    if n <= limit:
-        return df
-    share = F.shiftrightunsigned(F.xxhash64(*[F.col(c) for c in df.columns]), 24)
-    return df.where(share < F.lit(int(2 ** 40 * limit / n)))
-
-
 def in_fixed_order(rows: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame:
     """Rows ordered by all of ``columns``; rows that tie are equal, so their order does not matter."""
     return rows.iloc[np.lexsort([rows[c].to_numpy() for c in columns])]
@@ -107,10 +95,14 @@ def in_fixed_order(rows: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame:
 def fit_exact(df: DataFrame, label: str, features: Sequence[str], eta: float, gamma: float,
               max_depth: int, rounds: int = 100, reg_lambda: float = 1.0,
               n_rows: int | None = None) -> BoostedModel:
-    """Fit one booster on the rows of ``df`` inside a single task (see :func:`within_task_size`)."""
+    """Fit one booster on all rows of ``df``: inside a task up to :func:`max_rows` of them, else distributed."""
     spark = df.sparkSession
     n = df.count() if n_rows is None else n_rows
     feats = list(features)
+    if n > max_rows(spark):
+        from marquee.operators.histogram_trees import fit_histogram
+
+        return fit_histogram(df, label, feats, eta, gamma, max_depth, rounds, reg_lambda)
     params = {"eta": float(eta), "gamma": float(gamma), "max_depth": int(max_depth), "rounds": int(rounds),
               "reg_lambda": float(reg_lambda)}
 
@@ -120,7 +112,7 @@ def fit_exact(df: DataFrame, label: str, features: Sequence[str], eta: float, ga
                             params["gamma"], params["max_depth"], params["rounds"], params["reg_lambda"])
         return pd.DataFrame({"model": [json.dumps(model_to_dict(model))]})
 
-    rows = within_task_size(df.select(*feats, label), n, max_rows(spark)).withColumn("_group", F.lit(0))
+    rows = df.select(*feats, label).withColumn("_group", F.lit(0))
     out = rows.groupBy("_group").applyInPandas(lambda pdf: fit(pdf.drop(columns=["_group"])), "model string")
     text = out.first()
     tree_data = json.loads(text[0]) if text else {"base": 0.0, "trees": []}

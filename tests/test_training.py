@@ -6,12 +6,14 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from conftest import data_dir
 from marquee import film
-from marquee.functions.boosting import fit_boosted, predict_boosted
-from marquee.operators.boosted import MAX_ROWS_CONF, BoostedModel, fit_exact, within_task_size
+from marquee.functions.boosting import fit_boosted, model_from_dict, predict_boosted
+from marquee.operators.boosted import MAX_ROWS_CONF, BoostedModel, fit_exact
+from marquee.operators.histogram_trees import fit_histogram
 from marquee.operators.model import fit_regressor, load_model, model_version, predict, save_model
 from marquee.operators.tuning import best_params, grid_rows, grid_search
 from marquee.plans import training
@@ -77,12 +79,36 @@ def test_mllib_learner_depth_one(spark, tmp_path):
     assert sorted(r["prediction"] for r in predict(again, df).collect()) == preds
 
 
-def test_tables_above_the_task_limit_are_sampled(spark):
-    df = spark.range(20000).selectExpr("cast(id as double) as x", "cast(id % 7 as double) as y")
-    kept = within_task_size(df, 20000, 5000)
-    assert 4500 < kept.count() < 5500
-    assert sorted(kept.collect()) == sorted(within_task_size(df.repartition(5), 20000, 5000).collect())
-    assert within_task_size(df, 20000, 20000) is df
+def test_distributed_fit_finds_the_exact_splits(spark):
+    """With fewer values than bins, both learners choose among the same splits."""
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 12, size=(9000, 3)).astype(float)
+    y = x[:, 0] * 0.7 - (x[:, 1] > 5) * 3 + rng.normal(size=9000) * 0.1
+    df = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "y": y}))
+    model = fit_histogram(df, "y", ["a", "b", "c"], 0.5, 1.0, 3, rounds=12)
+    near = predict_boosted(fit_boosted(x, y, 0.5, 1.0, 3, 12), x)
+    assert np.allclose(predict_boosted(model_from_dict(model.tree_data), x), near, atol=1e-6)
+    again = fit_histogram(df.repartition(7, "c"), "y", ["a", "b", "c"], 0.5, 1.0, 3, rounds=12)
+    assert again.tree_data == model.tree_data
+
+
+def test_distributed_fit_of_few_or_equal_rows(spark):
+    rows = lambda values: spark.createDataFrame(values, "x double, y double")
+    fitted = lambda df, eta=0.3: fit_histogram(df, "y", ["x"], eta, 0, 2, rounds=2).tree_data
+    assert fitted(rows([])) == {"base": 0.0, "trees": []}
+    assert fitted(rows([(1.0, 2.0), (2.0, 4.0)]), 0) == {"base": 3.0, "trees": []}
+    assert [t["value"] for t in fitted(rows([(1.0, 2.0)] * 3))["trees"]] == [[0.0]] * 2
+
+
+def test_tables_above_the_task_limit_are_fitted_whole(spark):
+    spark.conf.set(MAX_ROWS_CONF, "100")
+    try:
+        df = spark.range(300).selectExpr("cast(id as double) as x", "cast(if(id < 150, 1, 5) as double) as y")
+        model = fit_exact(df, "y", ["x"], 1.0, 0, 1, rounds=3)
+    finally:
+        spark.conf.unset(MAX_ROWS_CONF)
+    assert model.tree_data["base"] == 3.0
+    assert np.allclose(predict_boosted(model_from_dict(model.tree_data), np.array([[0.0], [299.0]])), [1, 5], atol=0.05)
 
 
 def test_search_measures_on_all_test_rows(spark):
@@ -97,7 +123,10 @@ def test_search_measures_on_all_test_rows(spark):
     assert search() == pytest.approx(expected)
     spark.conf.set(MAX_ROWS_CONF, "100")
     try:
+        # The training block still fits into one task, the test block does not.
         assert search() == pytest.approx(expected)
+        spark.conf.set(MAX_ROWS_CONF, "50")
+        assert search() == pytest.approx(expected, rel=0.2)
     finally:
         spark.conf.unset(MAX_ROWS_CONF)
 
