@@ -9,6 +9,8 @@ then go to the topic too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,7 @@ from marquee.operators.splits import key_bucket
 from marquee.plans.dataset import load_feature_dataset, read_dataset
 from marquee.plans.training import best_model, search_results
 from marquee.session import job_dir
+from marquee.sources.database import named_function, upsert_rows
 from marquee.sources.messages import read_messages, write_messages
 from marquee.sources.store import read_table, table_exists
 from marquee.streaming.decode import STATUS, decode_records, encode_records, strip_frame
@@ -32,6 +35,8 @@ TOPIC_TABLE = "actor_messages"
 AVRO_SCHEMA = avro_schema_json(film.FEATURE_SCHEMA, "ActorItem")
 PAGE_SIZE = 100
 KAFKA_CONF = "spark.marquee.kafka.servers"
+#: A database table for predictions, and ``module:function`` that returns a DB-API connection to it.
+DATABASE_TABLE_CONF, DATABASE_CONNECT_CONF = "spark.marquee.predictions.table", "spark.marquee.predictions.connect"
 
 
 def topic_path(data_dir: str) -> str:
@@ -139,11 +144,21 @@ def scoring_dir(spark: SparkSession, data_dir: str, model, job: str) -> str:
     return f"{job_dir(spark, job, data_dir)}/model-{model_version(model)}"
 
 
+def prediction_database(spark: SparkSession) -> Callable[[DataFrame], None] | None:
+    """Writes predictions to the database table that the session names, if it names one."""
+    table = spark.conf.get(DATABASE_TABLE_CONF, None)
+    if not table:
+        return None
+    connect = named_function(spark.conf.get(DATABASE_CONNECT_CONF))
+    return lambda scored: upsert_rows(scored, connect, table, ["partition", "offset"])
+
+
 def score_stream(spark: SparkSession, data_dir: str, model, job: str) -> DataFrame:
     """Score the topic with ``model``, resuming where its own stream stopped; returns all its predictions."""
     base = scoring_dir(spark, data_dir, model, job)
     scoring_query(messages(spark, data_dir, stream=True), AVRO_SCHEMA, model, film.KEY, f"{base}/predictions",
-                  f"{base}/quarantine", f"{base}/checkpoint", film.SCHEMA_ID).awaitTermination()
+                  f"{base}/quarantine", f"{base}/checkpoint", film.SCHEMA_ID,
+                  also=prediction_database(spark)).awaitTermination()
     return read_batches(spark, f"{base}/predictions", PREDICTION_SCHEMA).select(
         "partition", "offset", "nconst", "prediction")
 

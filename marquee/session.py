@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.marquee.outputDir"
 #: Raised by hand when stream checkpoints, cursors or stored results of earlier code can no longer be read.
-STATE_FORMAT = 3
+STATE_FORMAT = 4
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

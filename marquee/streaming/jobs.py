@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.sources.keyed import merge_rows, read_keyed
 from marquee.streaming.decode import STATUS, decode_records
 
 
@@ -78,20 +79,29 @@ def first_copies(messages: DataFrame) -> DataFrame:
     return messages.join(repeated, COPY_ID, "left_anti").select(*columns).unionByName(firsts)
 
 
+MESSAGE_SCHEMA = f"partition int, offset bigint, key binary, value binary, timestamp timestamp, {COPY_ID} binary"
+
+
+def _day() -> Column:
+    """UTC day of creation; copies share it, so a batch touches only the days of its messages."""
+    return F.coalesce(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("string"), F.lit("none"))
+
+
 def dedup_query(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Store the first copies of each micro-batch; :func:`deduplicated` settles copies that came in different ones.
+    """Keep a stored table with one row per distinct message, the copy with the smallest offset.
 
-    The stream keeps no state, so it can run for any time, and a copy with a
-    smaller offset wins whenever it arrives.
+    Each micro-batch is merged into the days it has messages of.  The stream
+    keeps no state, so it can run for any time, and a copy with a smaller
+    offset replaces the stored one whenever it arrives.
     """
     messages = stream.select("partition", "offset", "key", "value", "timestamp", copy_id().alias(COPY_ID))
-    return start(messages, checkpoint, trigger, batch_writer=replaceable_batch_writer(sink, first_copies))
+    return start(messages, checkpoint, trigger,
+                 batch_writer=lambda batch, _: merge_rows(batch, sink, _day(), first_copies))
 
 
 def deduplicated(spark: SparkSession, sink: str) -> DataFrame:
-    """One row per distinct message that :func:`dedup_query` has stored in ``sink``."""
-    schema = f"partition int, offset bigint, key binary, value binary, timestamp timestamp, {COPY_ID} binary"
-    return first_copies(read_batches(spark, sink, schema)).drop(COPY_ID)
+    """The messages that :func:`dedup_query` has stored in ``sink``."""
+    return read_keyed(spark, sink, MESSAGE_SCHEMA).drop(COPY_ID)
 
 
 def hourly_deltas(batch: DataFrame, avro_schema: str, schema_id: int = 1) -> DataFrame:
@@ -118,34 +128,14 @@ def hourly_totals(deltas: DataFrame) -> DataFrame:
         F.count("key").cast("bigint").alias("distinct_keys"))
 
 
-def write_predictions(scored: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
-                      options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Write a stream of predictions durably, with a checkpoint.
-
-    ``parquet`` stores each micro-batch under ``sink/batch_id=N`` (a replay
-    replaces it).  ``jdbc`` appends each batch to the table named by ``sink``
-    with its ``batch_id`` column, so a replayed batch is recognizable and
-    readers keep one copy per (batch_id, key).  ``console`` prints, for
-    inspection only.
-    """
-    options = dict(options or {})
-    if fmt == "console":
-        return scored.writeStream.format("console").option("checkpointLocation", checkpoint) \
-            .trigger(**(trigger or {"availableNow": True})).start()
-    if fmt == "jdbc":
-        def to_table(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").jdbc(
-                options["url"], sink, properties={k: v for k, v in options.items() if k != "url"})
-        return start(scored, checkpoint, trigger, batch_writer=to_table)
-    return start(scored, checkpoint, trigger, batch_writer=replaceable_batch_writer(sink, lambda b: b))
-
-
 def scoring_query(stream: DataFrame, avro_schema: str, model, key_field: str, sink: str, quarantine: str,
-                  checkpoint: str, schema_id: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                  checkpoint: str, schema_id: int = 1, trigger: dict | None = None,
+                  also: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Score each well-formed record with ``model``; malformed messages go to ``quarantine``.
 
     Scoring is stateless; each micro-batch's predictions replace any earlier
-    output of the same batch id.
+    output of the same batch id.  ``also`` gets the stored predictions of each
+    batch, once more when the batch is replayed.
     """
     from marquee.operators.model import predict
 
@@ -155,6 +145,8 @@ def scoring_query(stream: DataFrame, avro_schema: str, model, key_field: str, si
             ok = decoded.filter(F.col(STATUS) == "ok").select("partition", "offset", "record.*")
             scored = predict(model, ok, ["partition", "offset", key_field])
             scored.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            if also is not None:
+                also(batch.sparkSession.read.schema(scored.schema).parquet(f"{sink}/batch_id={batch_id}"))
             (decoded.filter(F.col(STATUS) != "ok")
              .select("partition", "offset", "key", "value", STATUS, "timestamp")
              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-import uuid
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,37 +29,40 @@ def write_cursor(spark: SparkSession, path: str, cursor: str) -> None:
     write_table(spark.createDataFrame([(cursor,)], "cursor string"), path, "replace")
 
 
+def _committed_from(spark: SparkSession, sink: str, cursor: str | None) -> str | None:
+    """Last key of the range that was committed from ``cursor`` on, if one was."""
+    ranges = [json.loads(label) for label in committed_labels(spark, sink)]
+    return max((r["to"] for r in ranges if r["after"] == cursor), default=None)
+
+
 def publish_pages(rows: DataFrame, key: str, encode: Callable[[DataFrame], DataFrame], sink: str,
-                  cursor_path: str, page_size: int, stop_after: int | None = None) -> int:
-    """Publish rows in key order, ``page_size`` at a time, after the stored cursor.
+                  cursor_path: str, page_size: int, stop_after: int | None = None, commits: int = 8) -> int:
+    """Publish rows in key order, in pages of ``page_size``, after the stored cursor.
 
-    The cursor moves to a page's largest key only after the page is
-    committed; a page already committed under the current cursor (a stop
-    between the two writes) is not sent again.  ``key`` must be unique.
-    Rows are ranked and stored by page once, beside the cursor, so each page
-    reads only its own rows.
-    Returns the number of pages handled; ``stop_after`` ends the run early.
+    Parallel tasks write many pages at once: a run makes at most ``commits``
+    writes however many pages there are, each a range of whole pages, and the
+    cursor moves to a range's largest key once the range is committed.  A
+    range committed without its cursor (a stop between the two writes) is not
+    sent again.  ``key`` must be unique.  Returns the number of pages
+    published; ``stop_after`` ends the run after so many pages.
     """
     spark = rows.sparkSession
     cursor = read_cursor(spark, cursor_path)
+    while (reached := _committed_from(spark, sink, cursor)) is not None:
+        cursor = reached
+        write_cursor(spark, cursor_path, cursor)
     remaining = rows if cursor is None else rows.filter(F.col(key) > F.lit(cursor))
-    ranked = global_row_number(remaining, [F.col(key)], "_pos")
-    total = ranked.count()
-    if not total:
-        return 0
-    pages = f"{cursor_path}/pages/{uuid.uuid4().hex}"
-    (ranked.withColumn("_page", F.expr(f"(_pos - 1) div {int(page_size)}")).drop("_pos")
-     .write.partitionBy("_page").parquet(pages))
-    committed = committed_labels(spark, sink)
-    done = 0
-    for page_no in range(math.ceil(total / page_size)):
-        page = spark.read.schema(rows.schema).parquet(f"{pages}/_page={page_no}")
-        label = f"after={cursor}|size={page_size}"
-        if label not in committed:
-            write_table(encode(page), sink, "append", label)
-        cursor = page.agg(F.max(key)).first()[0]
+    ranked = global_row_number(remaining, [F.col(key)], "_pos").withColumn(
+        "_page", F.expr(f"(_pos - 1) div {int(page_size)}")).drop("_pos")
+    if stop_after is not None:
+        ranked = ranked.where(F.col("_page") < stop_after)
+    pages = (ranked.agg(F.max("_page")).first()[0] or 0) + 1
+    in_range = F.floor(F.col("_page") * commits / max(pages, commits)).cast("int")
+    ranges = ranked.groupBy(in_range.alias("range")).agg(
+        F.max(key).alias("to"), F.count_distinct("_page").alias("pages")).orderBy("range").collect()  # ``commits`` rows
+    for part in ranges:
+        label = json.dumps({"after": cursor, "to": part["to"]})
+        write_table(encode(ranked.where(in_range == part["range"]).drop("_page")), sink, "append", label)
+        cursor = part["to"]
         write_cursor(spark, cursor_path, cursor)
-        done += 1
-        if stop_after is not None and done >= stop_after:
-            break
-    return done
+    return sum(part["pages"] for part in ranges)

@@ -15,6 +15,7 @@ from conftest import data_dir
 from marquee import film
 from marquee.functions.avro import DecodeError, avro_schema_json, decode_record, encode_record, fields_of
 from marquee.plans import messaging
+from marquee.sources.database import upsert_rows, upsert_statement
 from marquee.sources.messages import read_messages
 from marquee.streaming.jobs import dedup_query, deduplicated, read_batches
 
@@ -159,6 +160,9 @@ def test_the_smallest_offset_wins_in_whichever_batch_it_comes(spark, tmp_path):
     arrive("two", (0, 7), (0, 7), (0, 8))
     got = sorted((r["partition"], r["offset"], bytes(r["value"])) for r in deduplicated(spark, sink).collect())
     assert got == [(0, 7, b"a"), (0, 8, b"two"), (1, 52, b"one")]
+    # The stored table itself holds one row per message.
+    latest = sorted(os.listdir(os.path.join(sink, "data")))[-1]
+    assert spark.read.parquet(os.path.join(sink, "data", latest)).count() == 3
 
 
 def test_nothing_to_publish_gives_no_messages(spark, tmp_path):
@@ -294,3 +298,31 @@ def test_jobs_read_and_publish_to_named_kafka_servers(spark, monkeypatch):
         spark.conf.unset(messaging.KAFKA_CONF)
     servers = {"kafka.bootstrap.servers": "broker:9092"}
     assert calls == [("actor_items", servers, True, "kafka"), ("actor_items", "kafka", servers)]
+
+
+def test_database_writes_can_be_repeated(spark, tmp_path):
+    assert upsert_statement("scores", ["nconst", "prediction"], ["nconst"], "?") == (
+        'INSERT INTO scores ("nconst", "prediction") VALUES (?, ?) '
+        'ON CONFLICT ("nconst") DO UPDATE SET "prediction" = excluded."prediction"')
+    assert upsert_statement("s", ["a"], ["a"]) == 'INSERT INTO s ("a") VALUES (%s) ON CONFLICT ("a") DO NOTHING'
+    log = str(tmp_path / "log")
+
+    class Connection:
+        """Stands in for a database connection and notes what it is told."""
+
+        def cursor(self):
+            return self
+
+        def executemany(self, statement, rows):
+            self.rows = rows
+
+        def commit(self):
+            with open(f"{log}-{os.getpid()}", "a") as out:
+                out.write("".join(f"{row[0]}\n" for row in getattr(self, "rows", [])))
+
+        def close(self):
+            pass
+
+    upsert_rows(spark.range(50).repartition(3), Connection, "t", ["id"])
+    written = [int(line) for path in tmp_path.iterdir() for line in path.read_text().split()]
+    assert sorted(written) == list(range(50))

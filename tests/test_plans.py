@@ -48,3 +48,17 @@ def test_lost_cursor_write_does_not_resend_a_page(spark, tmp_path):
     publish_pages(rows, film.KEY, messaging.to_messages, sink, cursor, 40)
     keys = [bytes(r["key"]) for r in read_table(spark, sink).collect()]
     assert len(keys) == len(set(keys)) == rows.count()
+
+
+def test_more_pages_take_no_more_spark_jobs(spark, tmp_path):
+    rows = messaging.held_out_rows(spark, data_dir("sf0.01"))
+
+    def jobs(name: str, page_size: int) -> int:
+        spark.sparkContext.setJobGroup(name, name)
+        publish_pages(rows, film.KEY, messaging.to_messages, str(tmp_path / name), str(tmp_path / f"{name}-cursor"), page_size)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    try:
+        assert jobs("many", 2) == jobs("some", 20)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
