@@ -43,7 +43,7 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its chance to be sampled and the draw, mixed by source, language and kind of content."""
-    docs = table(spark, data_dir, "documents").withColumn("topic", source_mix.content_kind())
+    docs = source_mix.with_topic(table(spark, data_dir, "documents"))
     return source_mix.calibrated_sample(docs, MIX_TARGETS).drop("text")
 
 

@@ -121,6 +121,11 @@ def calibrated_sample(docs: DataFrame, targets: Mapping[str, Target], id_col: st
                         F.coalesce("_mix_weight", F.lit(1.0)).alias("weight"), (drawn < probability).alias("sampled"))
 
 
+def with_topic(docs: DataFrame, topic_col: str = "topic", text_col: str = "text") -> DataFrame:
+    """``docs`` with a topic: their own column if they have one, else the :func:`content_kind` of the text."""
+    return docs if topic_col in docs.columns else docs.withColumn(topic_col, content_kind(text_col))
+
+
 def content_kind(text_col: str = "text") -> Column:
     """A coarse topic from what a text holds: licence terms, contact details, tables, marked-up or plain prose."""
     has = lambda mark: F.col(text_col).contains(mark)

@@ -125,3 +125,16 @@ def test_components_of_a_long_path_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 180)] + [(7, i) for i in range(1000, 1300)] + [(5, 5), (None, 3)]
     found = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert found == {**{i: 100 for i in range(100, 181)}, 7: 7, **{i: 7 for i in range(1000, 1300)}}
+
+
+def test_very_long_texts(spark):
+    """Made-up texts of three megabytes: two near copies, one of them with a passage of a short text."""
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(10 ** 6)}" for _ in range(400_000)]
+    passage = " ".join(f"p{k}" for k in range(150))
+    long = " ".join(words)
+    docs = spark.createDataFrame([(1, long), (2, f"{long} {passage}"), (3, f"short {passage}")], "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in near_copy_groups(docs).collect()}
+    assert groups == {1: 1, 2: 1, 3: 3}
+    left = {r["doc_id"]: r for r in remove_repeated_strings(docs, with_text=True).collect()}
+    assert [left[k]["text"] for k in (1, 2, 3)] == ["", "", "short"] and left[2]["n_spans"] == 1

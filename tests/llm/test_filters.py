@@ -266,3 +266,22 @@ def test_mix_meets_all_targets(spark):
     taken, all_tokens = mixed.agg(F.sum(F.when(F.col("sampled"), F.col("n_tokens"))), F.sum("n_tokens")).first()
     assert 0.3 < taken / all_tokens < 0.45
     assert calibrated_sample(docs.limit(0), {"source": 0.5}).count() == 0
+
+
+def test_mix_matches_fitting_by_hand(spark):
+    """Made-up documents of one word each; the raked weights are those of plain proportional fitting."""
+    rng = random.Random(6)
+    rows = [(k, "word", rng.choice("aabbbc"), rng.choice("xxxy")) for k in range(600)]
+    table = np.zeros((3, 2))
+    for _, _, a, b in rows:
+        table["abc".index(a), "xy".index(b)] += 1
+    weight = table.copy()
+    for _ in range(200):
+        weight *= (600 * np.array([0.2, 0.3, 0.5]) / weight.sum(axis=1))[:, None]
+        weight *= 600 * np.array([0.5, 0.5]) / weight.sum(axis=0)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, one string, two string")
+    sample = calibrated_sample(docs, {"one": {"a": 0.2, "b": 0.3, "c": 0.5}, "two": {"x": 0.5, "y": 0.5}}).collect()
+    chance = weight / table
+    asked = {(r["one"], r["two"]): r["probability"] * r["weight"] for r in sample}
+    rates = [asked[a, b] / chance[i, j] for i, a in enumerate("abc") for j, b in enumerate("xy")]
+    assert len(sample) == 600 and max(rates) <= 1.01 * min(rates)
