@@ -36,8 +36,7 @@ def without_personal_values(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents sampled for the target mix, with their topic, tokens and chance."""
-    labelled = docs.withColumn("topic", source_mix.content_kind())
-    return source_mix.calibrated_sample(labelled, MIX_TARGETS).where("sampled").drop("sampled")
+    return source_mix.calibrated_sample(source_mix.with_topic(docs), MIX_TARGETS).where("sampled").drop("sampled")
 
 
 STAGES = [
