@@ -98,10 +98,9 @@ def fit_regressor(df: DataFrame, label: str, features: Sequence[str], eta: float
 
 def predict(model, df: DataFrame, ids: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """One prediction per row, next to its ids and any kept columns."""
-    features = model_features(model)
-    scored = model.transform(df.select(*ids, *[c for c in keep if c not in ids],
-                                       *[c for c in features if c not in ids and c not in keep]))
-    return scored.select(*ids, *[c for c in keep if c not in ids], F.col(PREDICTION).cast("double"))
+    others = [*ids, *(c for c in keep if c not in ids)]
+    scored = model.transform(align_features(df, [c for c in model_features(model) if c not in others], others))
+    return scored.select(*others, F.col(PREDICTION).cast("double"))
 
 
 def save_model(model, path: str, spark: SparkSession) -> None:

@@ -68,6 +68,12 @@ def decode_actor_items(spark: SparkSession, data_dir: str) -> DataFrame:
                           *[F.col(f"record.{c}").alias(c) for c in film.FEATURE_COLUMNS])
 
 
+def decoded_records(spark: SparkSession, data_dir: str, *message_columns: str) -> DataFrame:
+    """The 58 fields of every well-formed message, after the given columns of the message itself."""
+    decoded = decode_records(messages(spark, data_dir), AVRO_SCHEMA, "value", film.SCHEMA_ID)
+    return decoded.where(F.col(STATUS) == "ok").select(*message_columns, "record.*")
+
+
 def held_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct feature rows of test keys with missing numbers sent as 0, as the producer sends them."""
     rows = distinct_rows(read_dataset(spark, data_dir))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import film
-from marquee.functions.fingerprint import text_fingerprint
 from marquee.functions.cleaning import is_invalid, is_missing, missing_to_null
 from marquee.plans.sqltext import missing
 from marquee.sources.dumps import FilmDumps
@@ -27,11 +26,11 @@ def profile_columns(raw: DataFrame, table_name: str, layout) -> DataFrame:
     counts = totals.select(F.lit(table_name).alias("table_name"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col("rows"), F.col(f"m_{c}").alias("missing"),
                  F.col(f"i_{c}").alias("invalid")) for c in names])).alias("s")).select("table_name", "s.*")
-    # Values are counted through a 16-byte fingerprint, so long texts are not shuffled.
+    # Values are counted by two 64-bit hashes with different seeds, so long texts are not shuffled.
     values = (raw.select(*[missing_to_null(F.col(c)).alias(c) for c in names])
               .unpivot([], names, "column_name", "value")
               .filter("value IS NOT NULL")
-              .select("column_name", text_fingerprint("value").alias("value"))
+              .select("column_name", F.xxhash64("value").alias("one"), F.xxhash64(F.lit(1), "value").alias("other"))
               .distinct()
               .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
     out = counts.join(values, "column_name", "left")
