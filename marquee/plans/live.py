@@ -141,7 +141,8 @@ def score_through_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's newest complete record on the topic, without persons held out for tests."""
-    records = decoded_records(spark, data_dir, "timestamp", "partition", "offset")
+    # Decoded once: the conditions below would otherwise each be planned on top of the decoding.
+    records = reliable_checkpoint(decoded_records(spark, data_dir, "timestamp", "partition", "offset"))
     # Times zero, every number is zero but for nulls, NaN and infinities.
     finite = " + ".join(f"{c} * 0D" for c in film.FEATURE_COLUMNS if c != film.KEY) + " = 0"
     known = " and ".join(f"{c} <> 0" for c in ("birthyear", "release_year_min", "release_year_max", "release_year_avg"))
