@@ -158,7 +158,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     counts = shared.groupBy("gram").agg(F.count("*").alias("found"))
     seeds = stored(item_grams.join(counts, "gram").groupBy("key").applyInPandas(
         lambda held: _rarest(held, gram), "key long, place long, gram long, seeds int"))
-    near = (shared.join(seeds.select(F.col("key").alias("item_key"), "gram", "seeds", F.col("place").alias("item_place")), "gram")
+    seeds = seeds.select(F.col("key").alias("item_key"), "gram", "seeds", F.col("place").alias("item_place"))
+    near = (shared.join(seeds, "gram")
             .groupBy("key", "item_key").agg(F.max("seeds").alias("seeds"), F.array_sort(F.collect_list(
                 F.struct((F.col("place") - F.col("item_place")).alias("shift"), "item_place"))).alias("hits"))
             .join(items.select(F.col("key").alias("item_key"), "item_id", "item"), "item_key"))

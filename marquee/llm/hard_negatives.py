@@ -143,9 +143,9 @@ def _meet(rows: DataFrame, anchors: DataFrame, blocks: tuple[int, int], compare:
     key = ["dims", "row_block", "anchor_block"]
     # New names for the columns both sides got from the same table, else Spark can't tell them apart.
     anchors = anchors.toDF(*anchors.columns)
-    return (rows.withColumn("row_block", place(row_blocks)).withColumn("anchor_block", every(anchor_blocks)).groupBy(*key)
-            .cogroup(anchors.withColumn("anchor_block", place(anchor_blocks)).withColumn("row_block", every(row_blocks))
-                     .groupBy(*key)).applyInPandas(compare, schema))
+    rows = rows.withColumn("row_block", place(row_blocks)).withColumn("anchor_block", every(anchor_blocks))
+    anchors = anchors.withColumn("anchor_block", place(anchor_blocks)).withColumn("row_block", every(row_blocks))
+    return rows.groupBy(*key).cogroup(anchors.groupBy(*key)).applyInPandas(compare, schema)
 
 
 def _first(found: DataFrame, group: list[str], kind: str, count: int) -> DataFrame:

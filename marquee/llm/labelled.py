@@ -1,4 +1,4 @@
-"""Bounded samples of labelled and unlabelled documents for fitting a model."""
+"""Bounded samples of labelled documents for fitting a model."""
 
 from __future__ import annotations
 

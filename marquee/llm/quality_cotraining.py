@@ -117,9 +117,9 @@ def sure_above(p: np.ndarray, right: np.ndarray, sure: float) -> float:
 
 
 def _lessons(teachers: list[Logistic], borders: list[tuple[float, float]], pupils: list[Logistic]):
-    """Sums, per view, over the documents that the other view's teacher is sure of: their number, slope and curve."""
+    """Sums over the documents that the other view's teacher is sure of, per view and label: number, slope and curve."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = [np.zeros(1 + len(m.weights) * (1 + len(m.weights))) for m in pupils]
+        sums = [np.zeros((2, 1 + len(m.weights) * (1 + len(m.weights)))) for m in pupils]
         for batch in batches:
             if not len(batch):
                 continue
@@ -127,10 +127,10 @@ def _lessons(teachers: list[Logistic], borders: list[tuple[float, float]], pupil
             for k, pupil in enumerate(pupils):
                 p = _sigmoid(teachers[1 - k].logit(views[1 - k]))
                 bad, good = borders[1 - k]
-                certain = (p >= good) | (p <= bad)
-                slope, curve = pupil.slope_and_curve(views[k][certain], (p[certain] >= good).astype(float))
-                sums[k] += np.concatenate([[certain.sum()], slope, curve.ravel()])
-        joined = np.concatenate(sums)
+                for label, certain in enumerate((p <= bad, p >= good)):
+                    slope, curve = pupil.slope_and_curve(views[k][certain], np.full(certain.sum(), float(label)))
+                    sums[k][label] += np.concatenate([[certain.sum()], slope, curve.ravel()])
+        joined = np.concatenate([part.ravel() for part in sums])
         yield pd.DataFrame({"place": np.arange(len(joined)), "amount": joined})
     return run
 
@@ -141,33 +141,47 @@ def cotrain(text: np.ndarray, page: np.ndarray, label: np.ndarray, free: DataFra
 
     Each round takes ``steps`` passes over ``free``.  A classifier labels only
     documents that it scores as high, or as low, as labelled rows it has not
-    seen and of which it gets a share ``sure`` right; one that is never so
-    good only learns.  However many documents the classifiers label for each
-    other, those count at most as much as the labelled rows.
+    seen and of which it gets a share ``sure`` right, and it has to be so sure of
+    some good and some bad ones; one that never is only learns.  However many
+    documents the classifiers label for each other, those of either label count
+    at most as much as the labelled rows with it.  The round that does best on
+    labelled rows not trained on is kept.
     """
     held = np.arange(len(label)) % 4 == 0
     views, label = (text, page), label.astype(float)
     models = [Logistic.fit(view[~held], label[~held]) for view in views]
+    taught = np.array([(label[~held] == k).sum() for k in (0, 1)])
+
+    def calibrated(models: list[Logistic]) -> tuple[float, QualityModel]:
+        logits = np.column_stack([m.logit(v[held]) for m, v in zip(models, views)])
+        both = Logistic.fit(logits, label[held])
+        p = np.clip(_sigmoid(both.logit(logits)), 1e-9, 1 - 1e-9)
+        return -float(np.log(np.where(label[held] == 1, p, 1 - p)).mean()), QualityModel(*models, both)
+
+    tried = [calibrated(models)]
     for _ in range(rounds):
         teachers, borders = models, []
         for view, model in zip(views, models):
             p = _sigmoid(model.logit(view[held]))
             borders.append((1 - sure_above(1 - p, label[held] == 0, sure), sure_above(p, label[held] == 1, sure)))
+        if not np.isfinite(borders).all(axis=1).any():
+            break
         for _ in range(steps):
             sums = free.mapInPandas(_lessons(teachers, borders, models), "place int, amount double").groupBy("place").agg(
                 F.sum("amount").alias("amount")).toPandas().sort_values("place")["amount"].to_numpy()
             improved = []
             for view, model in zip(views, models):
                 size = len(model.weights)
-                own, sums = sums[:1 + size * (1 + size)], sums[1 + size * (1 + size):]
+                own, sums = np.split(sums, [2 * (1 + size * (1 + size))]) if len(sums) else (np.zeros(0), sums)
                 slope, curve = model.slope_and_curve(view[~held], label[~held])
-                if len(own) and own[0]:
-                    share = min(1.0, (~held).sum() / own[0])
-                    slope, curve = slope + share * own[1:1 + size], curve + share * own[1 + size:].reshape(size, size)
+                own = own.reshape(2, -1)
+                if own.size and own[:, 0].all():
+                    share = np.minimum(1.0, taught / own[:, 0])
+                    slope, curve = slope + share @ own[:, 1:1 + size], curve + (share @ own[:, 1 + size:]).reshape(size, size)
                 improved.append(model.improved(slope, curve)[0])
             models = improved
-    logits = np.column_stack([m.logit(v[held]) for m, v in zip(models, views)])
-    return QualityModel(*models, Logistic.fit(logits, label[held]))
+        tried.append(calibrated(models))
+    return min(tried, key=lambda t: t[0])[1]
 
 
 def _views(lang_col: str, source_col: str, size_col: str, text_col: str):
