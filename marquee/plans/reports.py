@@ -13,7 +13,9 @@ from marquee.functions.fingerprint import text_fingerprint
 from marquee.operators.unnest import tag_array
 from marquee.plans.features import GENRE_LIST, title_attributes
 from marquee.plans.sqltext import with_typed
+from marquee.session import job_dir
 from marquee.sources.dumps import FilmDumps
+from marquee.sources.store import materialize
 
 # Relative standard deviation of the distinct-count sketch (about 1%).
 DISTINCT_RSD = 0.01
@@ -263,16 +265,19 @@ def orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw credits whose title or person key has no row in the dumps."""
     dumps = FilmDumps(spark, data_dir)
     raw = dumps.raw("title_principals")
-    # Distinct raw rows, with the long text columns compared through a fingerprint.
-    credits = raw.select("tconst", "ordering", "nconst", "category",
-                         text_fingerprint("job", "characters").alias("_texts")).distinct()
-    titles = dumps.raw("title_basics").select("tconst", F.lit(True).alias("_t"))
-    persons = dumps.raw("name_basics").select("nconst", F.lit(True).alias("_p"))
-    # Keys are not deduplicated before the joins, which would keep Spark from splitting a hot person's credits;
-    # a repeated key only repeats orphans, and those few are made distinct afterwards.
-    out = credits.join(titles, "tconst", "left").join(persons, "nconst", "left").filter("_t IS NULL OR _p IS NULL")
-    return out.distinct().select("tconst", "ordering", "nconst", "category", F.col("_t").isNull().alias("missing_title"),
-                                 F.col("_p").isNull().alias("missing_person"))
+    credits = raw.select("tconst", "ordering", "nconst", "category", text_fingerprint("job", "characters").alias("_texts"))
+
+    # Keys without a row are few. They are stored, so that their size is known and credits meet them without a shuffle.
+    def missing(key: str, table: str, flag: str) -> DataFrame:
+        keys = raw.select(key).distinct().join(dumps.raw(table).select(key), key, "left_anti")
+        return materialize(keys.withColumn(flag, F.lit(True)), f"{job_dir(spark, 'orphan_credits', data_dir)}/{table}")
+
+    out = (credits.join(missing("tconst", "title_basics", "_t"), "tconst", "left")
+           .join(missing("nconst", "name_basics", "_p"), "nconst", "left")
+           .withColumns({"missing_title": F.col("_t").isNotNull() | F.col("tconst").isNull(),
+                         "missing_person": F.col("_p").isNotNull() | F.col("nconst").isNull()}))
+    return out.where("missing_title OR missing_person").distinct().select(
+        "tconst", "ordering", "nconst", "category", "missing_title", "missing_person")
 
 
 ORPHAN_CREDITS_SQL = """

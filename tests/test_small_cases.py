@@ -127,3 +127,22 @@ def test_credits_of_a_repeated_person_key_stay_once(spark, tmp_path):
     found = reports.orphan_credits(spark, str(tmp_path)).collect()
     assert sorted((r["tconst"], r["nconst"], r["missing_title"], r["missing_person"]) for r in found) == [
         ("t1", "n2", False, True), ("t2", "n1", True, False)]
+
+
+def test_orphans_are_found_without_shuffling_all_credits(spark, tmp_path):
+    text = lambda name, rows: spark.createDataFrame(rows, ", ".join(f"{c} string" for c, _ in film.DUMPS[name])).write.parquet(
+        f"{tmp_path}/{name}.parquet")
+    filled = lambda name, key: (key, *["1"] * (len(film.DUMPS[name]) - 1))
+    text("title_basics", [filled("title_basics", f"tt{k}") for k in range(5000)])
+    text("name_basics", [filled("name_basics", f"nm{k}") for k in range(5000)])
+    credits = [(f"tt{k}", "1", f"nm{k}", "actor", None, None) for k in range(5001)]
+    text("title_principals", credits + [credits[-1], ("tt1", "2", "nm9999", "actor", None, None)])
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        found = reports.orphan_credits(spark, str(tmp_path))
+        assert sorted(tuple(r) for r in found.collect()) == [
+            ("tt1", "2", "nm9999", "actor", False, True), ("tt5000", "1", "nm5000", "actor", True, True)]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
