@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from conftest import data_dir
 from marquee import film
@@ -92,6 +94,46 @@ def test_distributed_fit_finds_the_exact_splits(spark):
     assert again.tree_data == model.tree_data
 
 
+def test_binned_fit_in_one_task_gives_the_distributed_trees(spark):
+    rng = np.random.default_rng(5)
+    x = np.where(rng.random((9000, 3)) < 0.99, 0.0, rng.random((9000, 3)))
+    y = 5 + 3 * (x[:, 0] > 0) - 2 * (x[:, 1] > 0.5) + rng.normal(size=9000) * 0.1
+    df = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "y": y})).repartition(3)
+    far, near = (fit_histogram(df, "y", ["a", "b", "c"], 0.5, 0.5, 6, rounds=12, task_rows=n) for n in (0, 9000))
+    assert far.tree_data == near.tree_data
+    # Values that one row in a hundred has still get bins of their own.
+    assert abs(predict_boosted(model_from_dict(near.tree_data), x) - y).mean() < 0.09
+
+
+def test_driver_gets_splits_and_no_sums(spark, monkeypatch):
+    """What a level sends to the driver does not grow with features and bins."""
+    rng = np.random.default_rng(6)
+    features = [f"f{k}" for k in range(40)]
+    df = spark.createDataFrame(pd.DataFrame(rng.random((9000, 41)), columns=[*features, "y"]))
+    received = []
+    for name in ("collect", "reduce", "treeReduce"):
+        usual = getattr(RDD, name)
+        monkeypatch.setattr(RDD, name, lambda self, *a, f=usual: (received.append(out := f(self, *a)), out)[1])
+    fit_histogram(df, "y", features, 0.5, 0, 3, rounds=2)
+    assert received and max(len(pickle.dumps(x)) for x in received) < 5000
+
+
+def test_large_blocks_are_searched_without_a_job_per_tree_level(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=900)
+    rows = pd.DataFrame({"block": np.arange(900) % 3, "x": x, "y": x + rng.normal(size=900) * 0.1})
+    grid = [{"param_id": k, "eta": 0.5, "gamma": 0, "max_depth": k} for k in (1, 4)]
+    spark.conf.set(MAX_ROWS_CONF, "100")
+    spark.sparkContext.setJobGroup("search", "search")
+    try:
+        found = grid_search(spark.createDataFrame(rows), "y", ["x"], grid, [1, 2], rounds=20, parallelism=1).collect()
+    finally:
+        spark.conf.unset(MAX_ROWS_CONF)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 4 and all(r["mae"] < 0.3 for r in found)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("search")) < 40
+
+
 def test_distributed_fit_of_few_or_equal_rows(spark):
     rows = lambda values: spark.createDataFrame(values, "x double, y double")
     fitted = lambda df, eta=0.3: fit_histogram(df, "y", ["x"], eta, 0, 2, rounds=2).tree_data
