@@ -17,7 +17,7 @@ from marquee.functions.boosting import fit_boosted, model_from_dict, predict_boo
 from marquee.operators.boosted import MAX_ROWS_CONF, BoostedModel, fit_exact
 from marquee.operators.histogram_trees import fit_histogram
 from marquee.operators.model import fit_regressor, load_model, model_version, predict, save_model
-from marquee.operators.tuning import best_params, grid_rows, grid_search
+from marquee.operators.tuning import best_params, grid_rows, grid_search, spread_rows
 from marquee.plans import training
 
 
@@ -118,6 +118,13 @@ def test_driver_gets_splits_and_no_sums(spark, monkeypatch):
     assert received and max(len(pickle.dumps(x)) for x in received) < 5000
 
 
+def test_test_rows_of_one_partition_are_scored_by_several_tasks(spark):
+    rows = spark.range(25_000).coalesce(1)
+    spread = spread_rows(rows, 25_000)
+    assert spread.rdd.getNumPartitions() > 1 and spread.count() == 25_000
+    assert spread_rows(rows, 9_000).rdd.getNumPartitions() == 1
+
+
 def test_large_blocks_are_searched_without_a_job_per_tree_level(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=900)
