@@ -13,6 +13,7 @@ from pyspark import RDD
 
 from conftest import data_dir
 from marquee import film
+from marquee.functions.binned_trees import block_of
 from marquee.functions.boosting import fit_boosted, model_from_dict, predict_boosted
 from marquee.operators.boosted import MAX_ROWS_CONF, BoostedModel, fit_exact
 from marquee.operators.histogram_trees import fit_histogram
@@ -118,6 +119,12 @@ def test_driver_gets_splits_and_no_sums(spark, monkeypatch):
     assert received and max(len(pickle.dumps(x)) for x in received) < 5000
 
 
+def test_stored_rows_take_a_byte_a_feature():
+    """Blocks move between Spark and Python for every tree level."""
+    bins = np.random.default_rng(8).integers(0, 60, size=(1000, 50)).astype(np.uint8)
+    assert len(pickle.dumps(block_of(bins, np.zeros(1000), 0.0))) < 1000 * (50 + 2 * 8) + 2000
+
+
 def test_test_rows_of_one_partition_are_scored_by_several_tasks(spark):
     rows = spark.range(25_000).coalesce(1)
     spread = spread_rows(rows, 25_000)
