@@ -15,6 +15,7 @@ from conftest import data_dir
 from marquee import film
 from marquee.functions.binned_trees import block_of
 from marquee.functions.boosting import fit_boosted, model_from_dict, predict_boosted
+from marquee.operators import histogram_trees
 from marquee.operators.boosted import MAX_ROWS_CONF, BoostedModel, fit_exact
 from marquee.operators.histogram_trees import fit_histogram
 from marquee.operators.model import fit_regressor, load_model, model_version, predict, save_model
@@ -106,6 +107,27 @@ def test_binned_fit_in_one_task_gives_the_distributed_trees(spark):
     assert abs(predict_boosted(model_from_dict(near.tree_data), x) - y).mean() < 0.09
 
 
+def test_deep_trees_take_no_job_for_every_level(spark, monkeypatch):
+    """Nodes whose rows fit into a task are finished there, with the splits that level by level would give."""
+    rng = np.random.default_rng(9)
+    x = np.where(rng.random((9000, 3)) < 0.7, 0.0, rng.random((9000, 3)))
+    df = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "y": rng.normal(size=9000)}))
+
+    def fitted(most_rows: int) -> tuple[dict, int]:
+        monkeypatch.setattr(histogram_trees, "_NODE_ROWS", most_rows)
+        spark.sparkContext.setJobGroup(f"fit-{most_rows}", "fit")
+        try:
+            trees = fit_histogram(df, "y", ["a", "b", "c"], 0.5, 0, 9, rounds=3).tree_data
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return trees, len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{most_rows}"))
+
+    (near, few), (mixed, _), (far, many) = fitted(1_000_000), fitted(2000), fitted(0)
+    assert near == mixed == far
+    assert max(len(t["value"]) for t in near["trees"]) > 100
+    assert many - few == 3 * 7
+
+
 def test_driver_gets_splits_and_no_sums(spark, monkeypatch):
     """What a level sends to the driver does not grow with features and bins."""
     rng = np.random.default_rng(6)
