@@ -13,7 +13,8 @@ from pyspark import RDD
 
 from conftest import data_dir
 from marquee import film
-from marquee.functions.binned_trees import block_of
+from marquee.functions import binned_trees
+from marquee.functions.binned_trees import block_of, gradients, grow_in_block, level_sums, listed_rows
 from marquee.functions.boosting import fit_boosted, model_from_dict, predict_boosted
 from marquee.operators import histogram_trees
 from marquee.operators.boosted import MAX_ROWS_CONF, BoostedModel, fit_exact
@@ -128,6 +129,21 @@ def test_deep_trees_take_no_job_for_every_level(spark, monkeypatch):
     assert many - few == 3 * 7
 
 
+def test_known_sums_save_listing_a_whole_node(monkeypatch):
+    """Where a node's sums are known, at most half of its rows are listed for a level, and the tree is the same."""
+    rng = np.random.default_rng(4)
+    block = block_of(rng.integers(0, 8, size=(2000, 3)).astype(np.uint8), rng.normal(size=2000), 0.0)
+    starts, grid, params = np.array([0, 8, 16, 24]), 2.0 ** 20, {"eta": 0.5, "gamma": 0, "max_depth": 6, "reg_lambda": 1.0}
+    tree, node = grow_in_block(block, listed_rows(block, starts), starts, grid, params)
+    sums = level_sums(block, None, gradients(block, grid), np.zeros(2000, int), 1, starts)
+    listed = []
+    monkeypatch.setattr(binned_trees, "listed_rows", lambda part, at: (listed.append(len(part.bins)), listed_rows(part, at))[1])
+    same_tree, same_node = grow_in_block(block, None, starts, grid, params, sums)
+    assert len(tree["left"]) > 50 and np.array_equal(node, same_node)
+    assert all(np.array_equal(tree[name], same_tree[name]) for name in tree)
+    assert listed and max(listed) <= 1000
+
+
 def test_driver_gets_splits_and_no_sums(spark, monkeypatch):
     """What a level sends to the driver does not grow with features and bins."""
     rng = np.random.default_rng(6)
