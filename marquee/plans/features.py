apply_new_delivery: broadcast the kept titles instead of shuffling all credits

Symptom: Taking in a delivery shuffled several times more than it read, because all credits and titles were dealt out by title to find those among the 150,000 most-voted ones.
Evidence: On tables ten times sf0.1 the run wrote 628 MB of shuffle and read 630 MB for 0.09 GB of input; two stages of 182 MB each only moved credits to the kept ratings.
Fix: The kept ratings and their titles are broadcast. Their number is set by the ranking and does not grow with the dumps, so credits and titles are filtered where they are read.
Effect: at 1 GB of input CPU 762 -> 558 s, shuffle 4.90 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 297 -> 172 MB; at 6 GB of input CPU 2484 -> 1531 s, shuffle 28.40 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 7.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 442 -> 442 MB; with hot keys, at 1 GB of input CPU 704 -> 591 s, shuffle 4.80 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 297 -> 155 MB.

@@ -131,9 +131,12 @@ def build_person_features(dumps: FilmDumps, k: int = film.TOP_VOTED) -> DataFram
     One row per person with a person row, a kept credit whose title has a
     row, and at least one genre there.  Vote and rating means run over all
     kept credits; the other families over those with a title row.
+
+    Kept ratings and their titles number ``k`` however large the dumps are, so
+    they are broadcast: titles and credits are filtered where they are read.
     """
-    ratings = kept_ratings(dumps.ratings, k).select("tconst", "averageRating", "numVotes")
-    titles = restrict_to_keys(title_attributes(dumps.titles), ratings.select("tconst"), "tconst")
+    ratings = F.broadcast(kept_ratings(dumps.ratings, k).select("tconst", "averageRating", "numVotes"))
+    titles = F.broadcast(restrict_to_keys(title_attributes(dumps.titles), ratings.select("tconst"), "tconst"))
     kept = restrict_to_keys(dumps.credits, ratings.select("tconst"), "tconst")
     credits = kept.select("tconst", "ordering", "nconst", "category",
                           text_fingerprint("job", "characters").alias("_texts")).distinct()

@@ -9,6 +9,7 @@ from conftest import data_dir
 from marquee import film
 from marquee.plans import messaging
 from marquee.plans.features import build_person_features
+from marquee.plans.live import FilmTables
 from marquee.sources.dumps import FilmDumps
 from marquee.sources.store import read_table
 from marquee.streaming.publish import publish_pages, read_cursor, write_cursor
@@ -31,6 +32,29 @@ def test_feature_plan_is_native_and_groups_once(spark):
     assert len(person_groupings) == 2, person_groupings
 
 
+def test_large_dumps_are_not_shuffled_to_find_kept_titles(spark):
+    """Joins on the title key broadcast the kept titles, also where odd rows have no key or a repeated one."""
+    titles = spark.createDataFrame([("t1", "movie", 0, 2000, "Drama"), ("t1", "short", 0, 2001, "War"), (None, "movie", 1, 1990, "War")],
+                                   "tconst string, titleType string, isAdult int, startYear int, genres string")
+    ratings = spark.createDataFrame([("t1", 8.0, 10), ("t2", 5.0, 40), (None, 1.0, 99), ("t3", None, None)],
+                                    "tconst string, averageRating double, numVotes int")
+    credit = ("t1", 1, "p1", "actor", None, None)
+    credits = spark.createDataFrame([credit, credit, ("t2", 1, "p1", "self", "", None), (None, 1, "p1", "self", None, None),
+                                     ("t1", 2, None, "self", None, None), ("t3", 1, "p2", None, None, None)],
+                                    "tconst string, ordering int, nconst string, category string, job string, characters string")
+    persons = spark.createDataFrame([("p1", None), ("p2", 1950), (None, 1960)], "nconst string, birthYear int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = build_person_features(FilmTables(titles, ratings, credits, persons))
+        rows, plan = table.collect(), plan_text(table)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(r["nconst"], r["birthyear"], r["title_count"], r["votes_avg"], r["rating_avg"], r["genre_war"]) for r in rows] == [
+        ("p1", None, 2, 20.0, 7.0, 0.5)]
+    # Only the join to the persons deals rows out.
+    assert plan.split("== Initial Plan ==")[0].count("SortMergeJoin") == 1
+
+
 def test_scan_reads_only_needed_columns(spark):
     from marquee.plans.reports import title_type_rating_summary
     plan = plan_text(title_type_rating_summary(spark, data_dir("sf0.001")))
